@@ -33,6 +33,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from progression.session import ship_package
+
 
 def scan_block(
     delta: np.ndarray,
@@ -111,6 +113,7 @@ def bounded_running_sum(
 ) -> DataFrame:
     """Append ``out``: the clamped running sum of ``delta`` per series, in ``order``."""
     src = _sorted_by_series(df.withColumn("_delta", delta.cast("double")), series, order, partitions)
+    ship_package(df.sparkSession)
     in_cols = [c for c in df.columns]
     schema = T.StructType([f for f in src.schema.fields if f.name != "_delta"] + [T.StructField(out, T.IntegerType())])
     lo, hi, st = (np.array([float(v)]) for v in (lower, upper, start))
@@ -172,6 +175,7 @@ def state_histogram(
     lo = np.full(k, float(lower))
     st = np.full(k, float(start))
     src = _sorted_by_series(df, series, order, partitions)
+    ship_package(df.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry_key, carry_state = None, None

@@ -21,6 +21,7 @@ from progression.functions.scalar import clamp
 from progression.operators.curve_fit import FIT_SCHEMA, fit_groups
 from progression.operators.scan import bounded_running_sum, state_histogram
 from progression.operators.stage import StageStore
+from progression.session import ship_package
 from progression.plans.bloc import ORDER_COLUMNS, _partitions
 from progression.plans.observations import (
     DURATION,
@@ -70,6 +71,7 @@ def curve_histogram(focused: DataFrame, grid) -> DataFrame:
 
 def fit_from_histogram(hist: DataFrame) -> DataFrame:
     """One fit per config_id; each group holds at most cap x levels cells."""
+    ship_package(hist.sparkSession)
     cells = hist.select("config_id", F.col("state").alias("x"), F.col("level").alias("y"), "rows")
     return cells.groupBy("config_id").applyInPandas(fit_groups, FIT_SCHEMA)
 

@@ -115,12 +115,21 @@ def _drop_shadowed_left(u: DataFrame) -> DataFrame:
 
 
 def observations(levels: DataFrame, usage: DataFrame, domain: list[str] | None = None) -> DataFrame:
-    """The observations table (columns :data:`OBS_COLUMNS`)."""
+    """The observations table (columns :data:`OBS_COLUMNS`) from the raw tables."""
     dom = formation_domain(levels) if domain is None else domain
-    played = typed_usage(usage).where(F.col(MATCH_DATE).isNotNull()).distinct()
-    dens = densify(played, MATCH_KEYS, FORMATION, DURATION, dom)
+    return observations_typed(typed_levels(levels), typed_usage(usage), dom)
+
+
+def observations_typed(snaps: DataFrame, played: DataFrame, domain: list[str]) -> DataFrame:
+    """Observations from typed snapshots (team, formation_date, formation, level)
+    and typed played usage (team, match, match_date, formation, duration > 0)."""
+    usable = snaps.where(F.col(SNAP_DATE).isNotNull() & F.col(LEVEL).isNotNull())
+    distinct_played = played.where(F.col(MATCH_DATE).isNotNull()).select(
+        TEAM, MATCH, MATCH_DATE, FORMATION, DURATION
+    ).distinct()
+    dens = densify(distinct_played, MATCH_KEYS, FORMATION, DURATION, domain)
     aligned = asof_forward(
-        dens, snapshots(levels), SERIES, MATCH_DATE, SNAP_DATE, [LEVEL], prepare=_drop_shadowed_left
+        dens, usable, SERIES, MATCH_DATE, SNAP_DATE, [LEVEL], prepare=_drop_shadowed_left
     ).drop("_real")
     return aligned.select(
         TEAM,
@@ -193,10 +202,14 @@ j AS (
                 AND u.formation IS NOT DISTINCT FROM fe.formation
   WHERE fe.formation_date > u.match_date
 ),
-n AS (SELECT *, MIN(formation_date) OVER (PARTITION BY _rid) AS _first FROM j)
-SELECT DISTINCT _rid, team_id_hash, match_id_hash, match_date, formation, duration, formation_date, level,
+n AS (SELECT *, MIN(formation_date) OVER (PARTITION BY _rid) AS _first FROM j),
+d AS (
+  SELECT DISTINCT _rid, team_id_hash, match_id_hash, match_date, formation, duration, formation_date, level
+  FROM n WHERE formation_date = _first
+)
+SELECT team_id_hash, match_id_hash, match_date, formation, duration, formation_date, level,
        datediff('day', match_date, formation_date)::INT AS datediff
-FROM n WHERE formation_date = _first
+FROM d
 """
 
 OBSERVATIONS_SQL = f"""

@@ -63,6 +63,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Table ``name`` as a streaming source.
+
+    A file stream watches a folder: a table stored as a folder of Parquet
+    files is watched directly; a table stored as one file is read from its
+    folder with a file-name filter, so new files of that name pattern stream in.
+    """
+    reader = spark.readStream.schema(_SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    path = table_path(data_dir, name)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+
+
 def read_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw level snapshots: team_id_hash, date (text), formation, level."""
     return read_table(spark, data_dir, LEVELS)
