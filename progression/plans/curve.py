@@ -210,11 +210,13 @@ def run_saturation_grid_search(
     return store.ensure(stage, lambda: out)
 
 
-_ROUND_ORDER = F.array_position(F.array(*[F.lit(m) for m in ROUNDINGS]), F.col("rounding_fun"))
+def rounding_order() -> Column:
+    """1, 2, 3 for round, floor, ceiling."""
+    return F.array_position(F.array(*[F.lit(m) for m in ROUNDINGS]), F.col("rounding_fun"))
 
 
 def curve_top_models(scores: DataFrame, k: int = 6) -> DataFrame:
-    order = [F.bround("score", 9).asc_nulls_last(), F.col("fit_id").asc(), _ROUND_ORDER.asc()]
+    order = [F.bround("score", 9).asc_nulls_last(), F.col("fit_id").asc(), rounding_order().asc()]
     top = scores.orderBy(*order).limit(k)
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         "position", "nb_of_blocs", "bloc_lost", "rounding_fun", "a", "b", "score"
