@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from progression.functions.labels import with_quality
 from progression.operators.scan import bounded_running_sum, state_histogram
 from progression.operators.stage import StageStore
+from progression.plans.cohort import FOCUSED_SQL
 from progression.plans.observations import (
     DURATION,
     FORMATION,
@@ -312,3 +313,138 @@ def run_bloc_grid_search(
     for p in parts[1:]:
         out = out.unionByName(p)
     return store.ensure(stage, lambda: out)
+
+
+# SQL statements of the expected results, for DuckDB over the raw tables.  The
+# bounded state is computed there by a recursive query, one row after another.
+
+
+def bloc_accumulate_sql(cap: int, minutes: int, loss: int) -> str:
+    return f"""
+WITH RECURSIVE f AS ({FOCUSED_SQL}),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY team_id_hash, formation
+             ORDER BY formation_date, match_date, match_id_hash NULLS FIRST, duration, level) AS rn,
+         FLOOR(duration / {minutes})::INT AS bloc_duration,
+         (FLOOR(duration / {minutes}) - {loss})::INT AS bloc_to_add
+  FROM f
+),
+s AS (
+  SELECT team_id_hash, formation, rn, LEAST({cap}, GREATEST(1, 1 + bloc_to_add)) AS calculated_bloc
+  FROM n WHERE rn = 1
+  UNION ALL
+  SELECT n.team_id_hash, n.formation, n.rn, LEAST({cap}, GREATEST(1, s.calculated_bloc + n.bloc_to_add))
+  FROM s JOIN n ON n.team_id_hash = s.team_id_hash AND n.formation = s.formation AND n.rn = s.rn + 1
+)
+SELECT n.team_id_hash, n.match_id_hash, n.match_date, n.formation, n.duration, n.formation_date, n.level,
+       n.previous_level, n.bloc_duration, n.bloc_to_add, s.calculated_bloc::INT AS calculated_bloc
+FROM n JOIN s USING (team_id_hash, formation, rn)
+"""
+
+
+BLOC_ACCUMULATE_SQL = bloc_accumulate_sql(*REPORT_MODEL)
+
+BLOC_LEVEL_MAPPING_SQL = f"""
+WITH a AS ({BLOC_ACCUMULATE_SQL}),
+m AS (SELECT calculated_bloc, level, COUNT(*) AS n FROM a GROUP BY ALL),
+t AS (SELECT *, SUM(n) OVER (PARTITION BY calculated_bloc) AS total,
+             row_number() OVER (PARTITION BY calculated_bloc ORDER BY n DESC, level) AS rk FROM m)
+SELECT calculated_bloc, level AS calculated_level, total::BIGINT AS rows, n AS mode_rows, n / total AS share
+FROM t WHERE rk = 1
+"""
+
+BLOC_MODEL_PREDICT_SQL = f"""
+WITH a AS ({BLOC_ACCUMULATE_SQL}), m AS ({BLOC_LEVEL_MAPPING_SQL})
+SELECT a.team_id_hash, a.match_id_hash, a.match_date, a.formation, a.duration, a.formation_date, a.level,
+       a.calculated_bloc, m.calculated_level
+FROM a LEFT JOIN m USING (calculated_bloc)
+"""
+
+LEVEL_ERROR_BY_LEVEL_SQL = f"""
+WITH p AS ({BLOC_MODEL_PREDICT_SQL})
+SELECT level, COUNT(*) AS rows, AVG(ABS(calculated_level - level)) AS mean_abs_error,
+       AVG(CASE WHEN calculated_level = level THEN 1.0 ELSE 0.0 END) AS exact_share
+FROM p GROUP BY level
+"""
+
+MACRO_MAE_SQL = f"""
+WITH e AS ({LEVEL_ERROR_BY_LEVEL_SQL})
+SELECT {REPORT_MODEL[0]} AS nb_of_blocs, {REPORT_MODEL[1]} AS bloc_duration, {REPORT_MODEL[2]} AS bloc_lost,
+       AVG(mean_abs_error) AS score, COUNT(*)::INT AS levels, SUM(rows)::BIGINT AS rows
+FROM e
+"""
+
+_QUALITY_SQL = """CASE WHEN ABS(level - calculated_level) = 0 THEN 'Good'
+            WHEN ABS(level - calculated_level) = 1 THEN 'Diff = 1'
+            WHEN ABS(level - calculated_level) > 1 THEN 'Diff > 1' END"""
+_QUALITY_ORDER_SQL = """CASE WHEN ABS(level - calculated_level) = 0 THEN 1
+            WHEN ABS(level - calculated_level) = 1 THEN 2
+            WHEN ABS(level - calculated_level) > 1 THEN 3 END"""
+
+BLOC_STATE_VOLUMES_SQL = f"""
+WITH p AS ({BLOC_MODEL_PREDICT_SQL})
+SELECT calculated_level, level, calculated_bloc, COUNT(*) AS volume,
+       {_QUALITY_SQL} AS quality, {_QUALITY_ORDER_SQL} AS quality_order
+FROM p GROUP BY calculated_level, level, calculated_bloc
+"""
+
+CONFUSION_VOLUMES_SQL = f"""
+WITH p AS ({BLOC_MODEL_PREDICT_SQL})
+SELECT calculated_level, level, COUNT(*) AS volume,
+       {_QUALITY_SQL} AS quality, {_QUALITY_ORDER_SQL} AS quality_order
+FROM p GROUP BY calculated_level, level
+"""
+
+PREDICTION_CROSSTAB_SQL = f"""
+WITH p AS ({BLOC_MODEL_PREDICT_SQL})
+SELECT calculated_level,
+       {", ".join(f"COUNT(*) FILTER (WHERE level = {v}) AS level_{v}" for v in CROSSTAB_LEVELS)},
+       COUNT(*) AS total
+FROM p GROUP BY calculated_level
+"""
+
+QUALITY_BAND_COUNTS_SQL = f"""
+WITH p AS ({BLOC_MODEL_PREDICT_SQL})
+SELECT {_QUALITY_SQL} AS quality, {_QUALITY_ORDER_SQL} AS quality_order, COUNT(*) AS rows,
+       COUNT(*) / SUM(COUNT(*)) OVER () AS share
+FROM p GROUP BY ALL
+"""
+
+BLOC_GRID_SEARCH_SQL = f"""
+WITH RECURSIVE f AS ({FOCUSED_SQL}),
+g AS (
+  SELECT row_number() OVER (ORDER BY c, d, l)::INT AS config_id, c::INT AS nb_of_blocs,
+         d::INT AS bloc_duration, l::INT AS bloc_lost
+  FROM range({GRID_CAPS[0]}, {GRID_CAPS[-1] + 1}, {GRID_CAPS[1] - GRID_CAPS[0]}) r1(c),
+       range({GRID_MINUTES[0]}, {GRID_MINUTES[-1] + 1}) r2(d),
+       range({GRID_LOSSES[0]}, {GRID_LOSSES[-1] + 1}) r3(l)
+),
+n AS (
+  SELECT f.team_id_hash, f.formation, f.level, g.config_id, g.nb_of_blocs,
+         (FLOOR(f.duration / g.bloc_duration) - g.bloc_lost)::INT AS delta,
+         row_number() OVER (PARTITION BY g.config_id, f.team_id_hash, f.formation
+             ORDER BY f.formation_date, f.match_date, f.match_id_hash NULLS FIRST, f.duration, f.level) AS rn
+  FROM f, g
+),
+s AS (
+  SELECT config_id, team_id_hash, formation, rn, level, LEAST(nb_of_blocs, GREATEST(1, 1 + delta)) AS state
+  FROM n WHERE rn = 1
+  UNION ALL
+  SELECT n.config_id, n.team_id_hash, n.formation, n.rn, n.level,
+         LEAST(n.nb_of_blocs, GREATEST(1, s.state + n.delta))
+  FROM s JOIN n ON n.config_id = s.config_id AND n.team_id_hash = s.team_id_hash
+               AND n.formation = s.formation AND n.rn = s.rn + 1
+),
+h AS (SELECT config_id, state, level, COUNT(*) AS c FROM s GROUP BY ALL),
+m AS (
+  SELECT config_id, state, level AS calculated_level FROM (
+    SELECT *, row_number() OVER (PARTITION BY config_id, state ORDER BY c DESC, level) AS rk FROM h
+  ) WHERE rk = 1
+),
+e AS (
+  SELECT h.config_id, h.level, SUM(h.c * ABS(m.calculated_level - h.level)) / SUM(h.c) AS mae
+  FROM h JOIN m USING (config_id, state) GROUP BY ALL
+)
+SELECT g.config_id, g.nb_of_blocs, g.bloc_duration, g.bloc_lost, AVG(e.mae) AS score
+FROM g LEFT JOIN e USING (config_id) GROUP BY ALL
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from progression.plans.observations import (
+    OBSERVATIONS_SQL,
     DURATION,
     LEVEL,
     OBS_COLUMNS,
@@ -155,3 +156,58 @@ def level_share(focused: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
     )
+
+
+# SQL statements of the expected results, for DuckDB over the raw tables.
+
+_ORDER_SQL = "formation_date, match_date, match_id_hash NULLS FIRST, duration, level"
+
+COHORT_ENTRY_SQL = f"""
+WITH obs AS ({OBSERVATIONS_SQL})
+SELECT team_id_hash, formation, MIN(formation_date) AS min_formation_date
+FROM obs WHERE previous_level = 3 AND level > 3 GROUP BY ALL
+"""
+
+COHORT_TRIM_SQL = f"""
+WITH obs AS ({OBSERVATIONS_SQL}),
+e AS (SELECT team_id_hash, formation, MIN(formation_date) AS min_formation_date
+      FROM obs WHERE previous_level = 3 AND level > 3 GROUP BY ALL)
+SELECT obs.* FROM obs JOIN e USING (team_id_hash, formation)
+WHERE obs.formation_date >= e.min_formation_date
+"""
+
+GAP_DAYS_SQL = f"""
+WITH t AS ({COHORT_TRIM_SQL})
+SELECT *, datediff('day', LAG(formation_date) OVER (
+    PARTITION BY team_id_hash, formation ORDER BY {_ORDER_SQL}), formation_date)::INT AS days_since_last_update
+FROM t
+"""
+
+GAP_VIOLATIONS_SQL = f"""
+WITH g AS ({GAP_DAYS_SQL})
+SELECT team_id_hash, formation, MAX(days_since_last_update) AS max_gap
+FROM g GROUP BY ALL HAVING MAX(days_since_last_update) > 6
+"""
+
+UNEXPLAINED_RISES_SQL = f"""
+WITH g AS ({GAP_DAYS_SQL}),
+v AS (SELECT team_id_hash, formation FROM g GROUP BY ALL HAVING MAX(days_since_last_update) > 6)
+SELECT team_id_hash, formation, COUNT(*) AS rises
+FROM g ANTI JOIN v USING (team_id_hash, formation)
+WHERE duration = 0 AND level > previous_level AND level >= 4
+GROUP BY ALL
+"""
+
+FOCUSED_SQL = f"""
+WITH g AS ({GAP_DAYS_SQL}),
+v AS (SELECT team_id_hash, formation FROM g GROUP BY ALL HAVING MAX(days_since_last_update) > 6),
+k AS (SELECT * FROM g ANTI JOIN v USING (team_id_hash, formation)),
+r AS (SELECT DISTINCT team_id_hash, formation FROM k
+      WHERE duration = 0 AND level > previous_level AND level >= 4)
+SELECT * FROM k ANTI JOIN r USING (team_id_hash, formation)
+"""
+
+LEVEL_SHARE_SQL = f"""
+WITH f AS ({FOCUSED_SQL})
+SELECT level, COUNT(*) AS rows, COUNT(*) / SUM(COUNT(*)) OVER () AS share FROM f GROUP BY level
+"""
