@@ -77,9 +77,12 @@ def fit_saturation(
         rest = max(ssr - proj, 0.0)
         offset = np.sqrt(proj / 2.0) / np.sqrt(rest / max(w.sum() - 2.0, 1.0)) if rest > 0 else 0.0
         if not accepted:
-            if offset < 1e-5:
-                return a, b, True
-            return None, None, False
+            if offset >= 1e-5:
+                return None, None, False
+            # Near the minimum the error sum no longer resolves the step, but
+            # the gradient still does: take full Gauss-Newton steps while they
+            # keep shrinking, so the result does not depend on summation order.
+            return _polish(x, y, sw, a, b)
         moved = max(abs(na - a) / (abs(a) + 1e-12), abs(nb - b) / (abs(b) + 1e-12))
         a, b, ssr = na, nb, new
         if not (np.isfinite(a) and np.isfinite(b)):
@@ -89,6 +92,23 @@ def fit_saturation(
     return None, None, False
 
 
+def _polish(x, y, sw, a, b, rounds: int = 50) -> tuple[float, float, bool]:
+    last = np.inf
+    for _ in range(rounds):
+        den = b + x
+        g = x / den
+        jac = np.column_stack([g, -a * x / (den * den)]) * sw[:, None]
+        r = (y - a * g) * sw
+        step = np.linalg.lstsq(jac, r, rcond=None)[0]
+        size = max(abs(step[0]) / (abs(a) + 1e-12), abs(step[1]) / (abs(b) + 1e-12))
+        if not np.isfinite(size) or size >= last:
+            break
+        a, b, last = a + step[0], b + step[1], size
+        if size < 1e-15:
+            break
+    return a, b, True
+
+
 FIT_SCHEMA = "config_id int, a double, b double, converged boolean"
 
 
