@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from progression.functions.dates import is_canonical_ymd, parse_ymd
+from progression.functions.dates import ymd_sql as _ymd
 from progression.plans.observations import (
+    NEXT_SNAPSHOTS_SQL,
+    OBSERVATIONS_SQL,
     DURATION,
     FORMATION,
     LEVEL,
@@ -209,3 +212,110 @@ def distinct_teams_approx(usage: DataFrame) -> DataFrame:
     return played.groupBy(FORMATION).agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(TEAM, DISTINCT_RSD).alias("teams_approx")
     )
+
+
+# SQL statements of the expected results, for DuckDB over the raw tables.
+
+DATE_PARSE_AUDIT_SQL = f"""
+WITH t AS (
+  SELECT 'levels' AS source, date AS raw_text FROM formation_levels
+  UNION ALL SELECT 'usage', match_date FROM formation_use_periods
+)
+SELECT source, raw_text, {_ymd('raw_text')} AS parsed_date,
+       COALESCE(raw_text = strftime({_ymd('raw_text')}, '%Y-%m-%d'), FALSE) AS canonical,
+       COUNT(*) AS rows
+FROM t GROUP BY source, raw_text
+"""
+
+LEVEL_COLUMN_SUMMARY_SQL = """
+SELECT 'level' AS "column", MIN(level)::DOUBLE AS min, quantile_cont(level, 0.25) AS q1,
+       quantile_cont(level, 0.5) AS median, AVG(level) AS mean, quantile_cont(level, 0.75) AS q3,
+       MAX(level)::DOUBLE AS max, COUNT(*) - COUNT(level) AS nulls
+FROM formation_levels
+UNION ALL
+SELECT 'duration', MIN(duration)::DOUBLE, quantile_cont(duration, 0.25), quantile_cont(duration, 0.5),
+       AVG(duration), quantile_cont(duration, 0.75), MAX(duration)::DOUBLE, COUNT(*) - COUNT(duration)
+FROM formation_use_periods
+"""
+
+SNAPSHOT_PREVIEW_SQL = """
+SELECT * FROM formation_levels
+ORDER BY team_id_hash NULLS FIRST, date NULLS FIRST, formation NULLS FIRST, level NULLS FIRST
+LIMIT 6
+"""
+
+USAGE_LABEL_AUDIT_SQL = """
+SELECT formation, COUNT(*) AS rows, COALESCE(SUM(duration), 0)::BIGINT AS minutes,
+       COUNT(DISTINCT match_id_hash) AS matches
+FROM formation_use_periods
+WHERE formation NOT IN (SELECT formation FROM formation_levels WHERE formation IS NOT NULL)
+GROUP BY formation
+"""
+
+FORMATION_USAGE_SHARE_SQL = """
+WITH p AS (SELECT * FROM formation_use_periods WHERE duration > 0)
+SELECT formation, COUNT(*) AS periods, SUM(duration)::BIGINT AS minutes,
+       COUNT(DISTINCT CASE WHEN match_id_hash IS NOT NULL THEN (team_id_hash, match_id_hash) END) AS matches,
+       SUM(duration) / (SELECT SUM(duration) FROM p) AS minute_share
+FROM p GROUP BY formation
+"""
+
+LEVEL_TRANSITION_COUNTS_SQL = f"""
+WITH o AS ({OBSERVATIONS_SQL})
+SELECT duration > 0 AS played, previous_level, level, COUNT(*) AS rows
+FROM o WHERE previous_level IS NOT NULL GROUP BY ALL
+"""
+
+EXTRACTION_CALENDAR_SQL = f"""
+WITH t AS (SELECT team_id_hash, {_ymd('date')} AS formation_date FROM formation_levels)
+SELECT formation_date, dayname(formation_date) AS weekday, COUNT(DISTINCT team_id_hash) AS teams,
+       COUNT(*) AS rows
+FROM t WHERE formation_date IS NOT NULL GROUP BY formation_date
+"""
+
+TEAM_SUBSCRIPTION_SPANS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT team_id_hash, {_ymd('date')} AS formation_date FROM formation_levels
+),
+g AS (
+  SELECT *, datediff('day', LAG(formation_date) OVER (PARTITION BY team_id_hash ORDER BY formation_date),
+                     formation_date) AS gap
+  FROM d WHERE formation_date IS NOT NULL
+)
+SELECT team_id_hash, MIN(formation_date) AS first_date, MAX(formation_date) AS last_date,
+       COUNT(*)::INT AS snapshot_days, COUNT(*) FILTER (WHERE gap > 6)::INT AS long_gaps,
+       MAX(gap)::INT AS max_gap
+FROM g GROUP BY team_id_hash
+"""
+
+SNAPSHOT_KEY_AUDIT_SQL = f"""
+WITH t AS (SELECT team_id_hash, {_ymd('date')} AS formation_date, formation, level FROM formation_levels)
+SELECT team_id_hash, formation_date, formation, COUNT(*) AS rows,
+       COUNT(DISTINCT level)::INT AS distinct_levels, COUNT(DISTINCT level) > 1 AS conflicting,
+       MIN(level) AS min_level, MAX(level) AS max_level
+FROM t WHERE formation_date IS NOT NULL
+GROUP BY team_id_hash, formation_date, formation HAVING COUNT(*) > 1
+"""
+
+TIED_SNAPSHOT_MATCHES_SQL = f"""
+WITH m AS ({NEXT_SNAPSHOTS_SQL})
+SELECT team_id_hash, match_id_hash, match_date, formation, MIN(formation_date) AS formation_date,
+       COUNT(DISTINCT level)::INT AS levels_attached
+FROM m GROUP BY team_id_hash, match_id_hash, match_date, formation
+HAVING COUNT(DISTINCT level) > 1
+"""
+
+OBSERVATION_SERIES_STATS_SQL = f"""
+WITH o AS ({OBSERVATIONS_SQL})
+SELECT team_id_hash, formation, COUNT(*) AS rows, COUNT(DISTINCT match_id_hash) AS matches,
+       MIN(formation_date) AS first_date, MAX(formation_date) AS last_date,
+       SUM(duration)::BIGINT AS minutes, MAX(level) AS max_level
+FROM o GROUP BY team_id_hash, formation
+"""
+
+BUSIEST_TEAMS_SQL = """
+WITH c AS (SELECT team_id_hash, COUNT(*) AS rows FROM formation_levels GROUP BY team_id_hash)
+SELECT (ROW_NUMBER() OVER (ORDER BY rows DESC, team_id_hash))::INT AS rank, team_id_hash, rows,
+       rows / (SELECT COUNT(*) FROM formation_levels) AS share
+FROM c ORDER BY rows DESC, team_id_hash LIMIT 10
+"""

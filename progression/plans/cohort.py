@@ -211,3 +211,15 @@ LEVEL_SHARE_SQL = f"""
 WITH f AS ({FOCUSED_SQL})
 SELECT level, COUNT(*) AS rows, COUNT(*) / SUM(COUNT(*)) OVER () AS share FROM f GROUP BY level
 """
+
+COHORT_FUNNEL_SQL = f"""
+WITH o AS ({OBSERVATIONS_SQL}), t AS ({COHORT_TRIM_SQL}), g AS ({GAP_DAYS_SQL}),
+v AS (SELECT team_id_hash, formation FROM g GROUP BY ALL HAVING MAX(days_since_last_update) > 6),
+k AS (SELECT * FROM g ANTI JOIN v USING (team_id_hash, formation)),
+f AS ({FOCUSED_SQL})
+SELECT 1 AS stage_no, 'observations' AS stage, COUNT(*) AS rows,
+       COUNT(DISTINCT (team_id_hash, formation)) AS series FROM o
+UNION ALL SELECT 2, 'trimmed', COUNT(*), COUNT(DISTINCT (team_id_hash, formation)) FROM t
+UNION ALL SELECT 3, 'gap_rule', COUNT(*), COUNT(DISTINCT (team_id_hash, formation)) FROM k
+UNION ALL SELECT 4, 'focused', COUNT(*), COUNT(DISTINCT (team_id_hash, formation)) FROM f
+"""
