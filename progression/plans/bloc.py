@@ -448,3 +448,28 @@ e AS (
 SELECT g.config_id, g.nb_of_blocs, g.bloc_duration, g.bloc_lost, AVG(e.mae) AS score
 FROM g LEFT JOIN e USING (config_id) GROUP BY ALL
 """
+
+# The grid's common part: everything up to the per-level errors ``e``.
+_BLOC_GRID_CTES = BLOC_GRID_SEARCH_SQL.rsplit("SELECT g.config_id", 1)[0]
+
+BLOC_GRID_LEVEL_ERRORS_SQL = _BLOC_GRID_CTES + """
+SELECT g.nb_of_blocs, g.bloc_duration, g.bloc_lost, h.level, SUM(h.c)::BIGINT AS rows,
+       SUM(h.c * ABS(m.calculated_level - h.level)) / SUM(h.c) AS mean_abs_error
+FROM h JOIN m USING (config_id, state) JOIN g USING (config_id)
+GROUP BY g.nb_of_blocs, g.bloc_duration, g.bloc_lost, h.level
+"""
+
+MAPPING_COVERAGE_SQL = _BLOC_GRID_CTES + """
+SELECT g.nb_of_blocs, g.bloc_duration, g.bloc_lost,
+       COUNT(DISTINCT m.calculated_level)::INT AS levels_predicted,
+       COUNT(DISTINCT m.calculated_level) <> 8 AS incomplete
+FROM g LEFT JOIN m USING (config_id)
+GROUP BY g.nb_of_blocs, g.bloc_duration, g.bloc_lost
+"""
+
+BLOC_TOP_MODELS_SQL = f"""
+WITH s AS ({BLOC_GRID_SEARCH_SQL})
+SELECT (row_number() OVER (ORDER BY ROUND(score, 9) NULLS LAST, config_id))::INT AS position,
+       config_id, nb_of_blocs, bloc_duration, bloc_lost, score
+FROM s ORDER BY position LIMIT 6
+"""
