@@ -12,8 +12,9 @@ Pipeline (one shuffle on the series key for the whole alignment):
    extraction runs before the matches of that day;
 4. ``previous_level``: the level of the preceding observation of the series.
 
-Steps 2 (removing placeholders shadowed by real rows), 3 and 4 are windows over
-(team, formation) or a superset of it, so they share one hash partitioning.
+Steps 2 (removing placeholders shadowed by real rows), 3 and 4 run as windows
+over one hash partitioning on (team, formation) and one sort order, so the
+whole alignment costs one exchange and one sort.
 """
 
 from __future__ import annotations
@@ -104,16 +105,6 @@ def next_snapshots(levels: DataFrame, usage: DataFrame) -> DataFrame:
     return out.withColumn("datediff", F.datediff(SNAP_DATE, MATCH_DATE))
 
 
-def _drop_shadowed_left(u: DataFrame) -> DataFrame:
-    # Placeholders (0 minutes) whose match already has a real row for the
-    # formation are dropped; right-side rows (_k == 0) pass through.
-    w = Window.partitionBy(*SERIES, MATCH_DATE, MATCH)
-    has_real = F.max("_real").over(w)
-    return u.withColumn("_has_real", has_real).where(
-        (F.col("_k") == 0) | F.col("_real") | ~F.col("_has_real")
-    ).drop("_has_real")
-
-
 def observations(levels: DataFrame, usage: DataFrame, domain: list[str] | None = None) -> DataFrame:
     """The observations table (columns :data:`OBS_COLUMNS`) from the raw tables."""
     dom = formation_domain(levels) if domain is None else domain
@@ -122,16 +113,61 @@ def observations(levels: DataFrame, usage: DataFrame, domain: list[str] | None =
 
 def observations_typed(snaps: DataFrame, played: DataFrame, domain: list[str]) -> DataFrame:
     """Observations from typed snapshots (team, formation_date, formation, level)
-    and typed played usage (team, match, match_date, formation, duration > 0)."""
+    and typed played usage (team, match, match_date, formation, duration > 0).
+
+    Densified usage rows and snapshot dates (their distinct levels gathered
+    into a sorted array by a map-side partial aggregate) are unioned and hash
+    partitioned once on (team, formation), then sorted once, newest first.
+    Within that single sort order one window pass hands every usage row the
+    nearest later snapshot (a running ``last``) and spots placeholders shadowed
+    by a real row of the same match (real rows sort just before them); after
+    dropping unmatched and shadowed rows a second window over the same order,
+    which needs no new sort, reads the previous observation's level with
+    ``lead`` (the order is descending).  Snapshot ties then explode in level
+    order, each tie's previous level being the tie before it.
+    """
     usable = snaps.where(F.col(SNAP_DATE).isNotNull() & F.col(LEVEL).isNotNull())
+    ties = usable.groupBy(*SERIES, SNAP_DATE).agg(F.array_sort(F.collect_set(LEVEL)).alias("_ties"))
     distinct_played = played.where(F.col(MATCH_DATE).isNotNull()).select(
         TEAM, MATCH, MATCH_DATE, FORMATION, DURATION
     ).distinct()
     dens = densify(distinct_played, MATCH_KEYS, FORMATION, DURATION, domain)
-    aligned = asof_forward(
-        dens, usable, SERIES, MATCH_DATE, SNAP_DATE, [LEVEL], prepare=_drop_shadowed_left
-    ).drop("_real")
-    return aligned.select(
+    left = dens.withColumns({"_t": F.col(MATCH_DATE), "_k": F.lit(1)})
+    right = ties.withColumns({"_t": F.col(SNAP_DATE), "_k": F.lit(0)})
+    u = left.unionByName(right, allowMissingColumns=True).repartition(*SERIES)
+
+    # Newest first; at equal dates usage rows come before snapshots (a snapshot
+    # on the match day is taken before the match), and within one match real
+    # rows come before its placeholder.  The reverse of the series order.
+    w = Window.partitionBy(*SERIES).orderBy(
+        F.col("_t").desc(),
+        F.col("_k").desc(),
+        F.col(MATCH).desc_nulls_last(),
+        F.col("_real").desc_nulls_last(),
+        F.col(DURATION).desc(),
+    )
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nearest = F.last(
+        F.when(F.col("_k") == 0, F.struct(F.col(SNAP_DATE).alias("t"), F.col("_ties").alias("ties"))),
+        ignorenulls=True,
+    ).over(running)
+    shadowed = (
+        ~F.col("_real")
+        & (F.lag("_k").over(w) == 1)
+        & F.lag("_real").over(w)
+        & (F.lag("_t").over(w) == F.col("_t"))
+        & F.lag(MATCH).over(w).eqNullSafe(F.col(MATCH))
+    )
+    matched = u.withColumns({"_m": nearest, "_sh": F.coalesce(shadowed, F.lit(False))}).where(
+        (F.col("_k") == 1) & F.col("_m").isNotNull() & ~F.col("_sh")
+    )
+    with_prev = matched.withColumn("_prev", F.lead(F.element_at("_m.ties", -1)).over(w))
+    exploded = with_prev.select(
+        TEAM, MATCH, MATCH_DATE, FORMATION, DURATION,
+        F.col("_m.t").alias(SNAP_DATE), F.col("_m.ties").alias("_ties"), "_prev",
+        F.posexplode("_m.ties").alias("_pos", LEVEL),
+    )
+    return exploded.select(
         TEAM,
         MATCH,
         MATCH_DATE,
@@ -140,7 +176,9 @@ def observations_typed(snaps: DataFrame, played: DataFrame, domain: list[str]) -
         SNAP_DATE,
         LEVEL,
         F.datediff(SNAP_DATE, MATCH_DATE).alias("datediff"),
-        F.lag(LEVEL).over(series_window()).alias("previous_level"),
+        F.when(F.col("_pos") == 0, F.col("_prev"))
+        .otherwise(F.element_at("_ties", F.col("_pos")))
+        .alias("previous_level"),
     )
 
 

@@ -24,6 +24,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, memory: str = "8g
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
+        # Small inputs still spread over every core: a file is split by row
+        # groups once its size passes the per-core share, instead of being
+        # read by one task because it is smaller than the 4 MB open cost.
+        .config("spark.sql.files.openCostInBytes", str(512 * 1024))
         .config("spark.driver.memory", memory)
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
