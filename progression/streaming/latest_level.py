@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from progression.functions.dates import parse_ymd
+from progression.functions.dates import parse_ymd, ymd_sql
 from progression.session import ship_package
 from progression.sources.tables import LEVELS, read_stream
 
@@ -92,3 +92,19 @@ def latest_table(log: DataFrame) -> DataFrame:
         F.max_by(F.struct("latest_date", "min_level", "max_level", "rows_on_latest"), F.col("_batch")).alias("s")
     )
     return newest.select("team_id_hash", "formation", "s.*")
+
+
+# SQL statement of the expected final table, for DuckDB over the raw snapshot table.
+
+LATEST_LEVEL_SQL = f"""
+WITH t AS (
+  SELECT team_id_hash, formation, {ymd_sql('date')} AS formation_date, level FROM formation_levels
+),
+u AS (SELECT * FROM t WHERE formation_date IS NOT NULL AND level IS NOT NULL),
+m AS (SELECT team_id_hash, formation, MAX(formation_date) AS latest_date FROM u GROUP BY ALL)
+SELECT u.team_id_hash, u.formation, m.latest_date, MIN(u.level) AS min_level, MAX(u.level) AS max_level,
+       COUNT(*) AS rows_on_latest
+FROM u JOIN m ON u.team_id_hash = m.team_id_hash AND u.formation = m.formation
+             AND u.formation_date = m.latest_date
+GROUP BY ALL
+"""
