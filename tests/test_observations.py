@@ -1,5 +1,6 @@
 import datetime as dt
 
+import duckdb
 import pytest
 
 from progression.plans import observations as ob
@@ -97,3 +98,39 @@ def test_matches_sql(spark, request, which, name, build, sql):
     got = build(lv, us).toPandas()
     want = duck(data_dir).sql(sql).df()
     assert diff(got, want, list(got.columns)) == ""
+
+
+def test_null_match_ids_ties_and_periods_match_sql(spark):
+    # A match with a null id (its placeholder must still be shadowed), two
+    # unequal periods of one match and formation, and a tied snapshot date in
+    # the middle of a series, so the previous level runs through both ties.
+    levels = [
+        ("t", d(4), "a", 3), ("t", d(4), "b", 3),
+        ("t", d(7), "a", 4), ("t", d(7), "a", 5), ("t", d(7), "b", 3),
+        ("t", d(11), "a", 6), ("t", d(11), "b", 4),
+        ("u", d(7), "a", 9),
+    ]
+    usage = [
+        ("t", None, d(5), "a", 45),
+        ("t", None, d(5), "a", 45),
+        ("t", "m2", d(6), "b", 30),
+        ("t", "m2", d(6), "b", 60),
+        ("t", "m3", d(9), "a", 90),
+        ("t", "m4", d(7), "b", 20),
+        ("u", "m2", d(6), "a", 90),
+    ]
+    lv = spark.createDataFrame(levels, "team_id_hash string, date string, formation string, level int")
+    us = spark.createDataFrame(
+        usage, "team_id_hash string, match_id_hash string, match_date string, formation string, duration int"
+    )
+    got = ob.observations(lv, us).toPandas()
+    con = duckdb.connect()
+    con.register("formation_levels", lv.toPandas())
+    con.register("formation_use_periods", us.toPandas())
+    want = con.sql(ob.OBSERVATIONS_SQL).df()
+    assert diff(got, want, list(got.columns)) == ""
+    by_level = sorted(
+        (r.level, r.previous_level) for r in got.itertuples() if r.formation == "a" and r.team_id_hash == "t"
+        and r.match_id_hash == "m2"
+    )
+    assert by_level == [(4, 5), (5, 4)]
