@@ -122,3 +122,57 @@ def test_leaderboard_order(spark):
         ("bloc", 24, None),
     ]
     assert [r.rank for r in board] == list(range(1, 7))
+
+
+def test_curve_family_matches_brute_force(spark, sf_small):
+    import duckdb
+
+    from progression.plans import bloc, cohort
+    from progression.plans import observations as ob
+    from progression.sources.tables import read_levels, read_usage
+    from tests.compare import diff
+
+    focused = cohort.focus_cohort(ob.observations(read_levels(spark, sf_small), read_usage(spark, sf_small))).cache()
+    pred = curve.saturation_predict(focused).toPandas()
+
+    # Accumulated minutes and the fit, recomputed row by row in plain Python.
+    rows = sorted(
+        focused.toPandas().itertuples(index=False),
+        key=lambda r: (r.team_id_hash, r.formation, r.formation_date, r.match_date,
+                       (r.match_id_hash is not None, r.match_id_hash or ""), r.duration, r.level),
+    )
+    xs, state, last = [], 1, None
+    for r in rows:
+        if (r.team_id_hash, r.formation) != last:
+            state, last = 1, (r.team_id_hash, r.formation)
+        state = max(1, min(320, state + r.duration - 9))
+        xs.append(((r.team_id_hash, r.match_id_hash, r.match_date, r.formation, r.duration, r.formation_date, r.level), state))
+    got_x = sorted(
+        ((t.team_id_hash, t.match_id_hash, t.match_date, t.formation, t.duration, t.formation_date, t.level), t.x)
+        for t in pred.itertuples(index=False)
+    )
+    assert got_x == sorted(xs)
+    a, b, ok = fit_saturation(np.array([x for _, x in xs], float), np.array([k[-1] for k, _ in xs], float))
+    assert ok and pred["a"].iloc[0] == pytest.approx(a, rel=1e-9) and pred["b"].iloc[0] == pytest.approx(b, rel=1e-9)
+
+    con = duckdb.connect()
+    con.register("p", pred)
+    diag = f"""
+      SELECT team_id_hash, match_id_hash, match_date, formation, duration, formation_date, level, x,
+             calculated_level AS origin_calculated_level, FLOOR(calculated_level)::INT AS calculated_level,
+             round_even(calculated_level, 1) AS calculated_bloc
+      FROM p"""
+    quality = bloc._QUALITY_SQL
+    order = bloc._QUALITY_ORDER_SQL
+    checks = {
+        "diagnostics": (curve.curve_diagnostics, f"SELECT *, {quality} AS quality FROM ({diag})"),
+        "lookup": (curve.curve_lookup, f"""SELECT (row_number() OVER (ORDER BY x))::INT AS position, x, predicted_level
+              FROM (SELECT DISTINCT x, round_even(origin_calculated_level, 2) AS predicted_level FROM ({diag}))"""),
+        "volumes": (curve.curve_volumes, f"""SELECT x, level, calculated_level, COUNT(*) AS volume,
+              {quality} AS quality, {order} AS quality_order FROM ({diag}) GROUP BY x, level, calculated_level"""),
+        "confusion": (curve.curve_confusion, f"""SELECT calculated_level, level, COUNT(*) AS volume,
+              {quality} AS quality, {order} AS quality_order FROM ({diag}) GROUP BY calculated_level, level"""),
+    }
+    for name, (build, sql) in checks.items():
+        got = build(focused).toPandas()
+        assert diff(got, con.sql(sql).df(), list(got.columns)) == "", name
