@@ -124,18 +124,8 @@ def test_leaderboard_order(spark):
     assert [r.rank for r in board] == list(range(1, 7))
 
 
-def test_curve_family_matches_brute_force(spark, sf_small):
-    import duckdb
-
-    from progression.plans import bloc, cohort
-    from progression.plans import observations as ob
-    from progression.sources.tables import read_levels, read_usage
-    from tests.compare import diff
-
-    focused = cohort.focus_cohort(ob.observations(read_levels(spark, sf_small), read_usage(spark, sf_small))).cache()
-    pred = curve.saturation_predict(focused).toPandas()
-
-    # Accumulated minutes and the fit, recomputed row by row in plain Python.
+def _accumulate_by_loop(focused, cap, loss):
+    """(row key, accumulated minutes) of every focused row, by a plain loop."""
     rows = sorted(
         focused.toPandas().itertuples(index=False),
         key=lambda r: (r.team_id_hash, r.formation, r.formation_date, r.match_date,
@@ -145,8 +135,52 @@ def test_curve_family_matches_brute_force(spark, sf_small):
     for r in rows:
         if (r.team_id_hash, r.formation) != last:
             state, last = 1, (r.team_id_hash, r.formation)
-        state = max(1, min(320, state + r.duration - 9))
+        state = max(1, min(cap, state + r.duration - loss))
         xs.append(((r.team_id_hash, r.match_id_hash, r.match_date, r.formation, r.duration, r.formation_date, r.level), state))
+    return xs
+
+
+def _focused_small(spark, sf_small):
+    from progression.plans import cohort
+    from progression.plans import observations as ob
+    from progression.sources.tables import read_levels, read_usage
+
+    return cohort.focus_cohort(ob.observations(read_levels(spark, sf_small), read_usage(spark, sf_small))).cache()
+
+
+def test_curve_grid_scores_match_brute_force(spark, sf_small):
+    focused = _focused_small(spark, sf_small)
+    grid = [(1, 320, 1, 9), (2, 335, 1, 5)]
+    got = {(r.fit_id, r.rounding_fun): (r.a, r.b, r.score) for r in curve.grid_fits_and_scores(focused, grid).collect()}
+    report = {r.rounding_fun: (r.a, r.b, r.score) for r in curve.rounding_scores(focused).collect()}
+    for fit_id, cap, _, loss in grid:
+        xs = _accumulate_by_loop(focused, cap, loss)
+        x = np.array([v for _, v in xs], float)
+        y = np.array([k[-1] for k, _ in xs], float)
+        a, b, ok = fit_saturation(x, y)
+        assert ok
+        pred = np.clip(a * x / (b + x), 3, 10)
+        for mode, fn in (("round", np.round), ("floor", np.floor), ("ceiling", np.ceil)):
+            err = np.abs(fn(pred) - y)
+            score = np.mean([err[y == lv].mean() for lv in np.unique(y)])
+            ga, gb, gs = got[(fit_id, mode)]
+            assert ga == pytest.approx(a, rel=1e-9) and gb == pytest.approx(b, rel=1e-9)
+            assert gs == pytest.approx(score, abs=1e-9)
+            if fit_id == 1:
+                assert report[mode] == pytest.approx((ga, gb, gs), rel=1e-9)
+
+
+def test_curve_family_matches_brute_force(spark, sf_small):
+    import duckdb
+
+    from progression.plans import bloc
+    from tests.compare import diff
+
+    focused = _focused_small(spark, sf_small)
+    pred = curve.saturation_predict(focused).toPandas()
+
+    # Accumulated minutes and the fit, recomputed row by row in plain Python.
+    xs = _accumulate_by_loop(focused, 320, 9)
     got_x = sorted(
         ((t.team_id_hash, t.match_id_hash, t.match_date, t.formation, t.duration, t.formation_date, t.level), t.x)
         for t in pred.itertuples(index=False)
