@@ -145,3 +145,52 @@ def test_grid_restart_skips_scored_configurations(spark, sf_small):
     out = {r.config_id: r.score for r in bloc.run_bloc_grid_search(focused, store, grid, configs_per_pass=3).collect()}
     assert [out[i] for i in (1, 2, 3)] == [-1.0, -1.0, -1.0]
     assert all(out[i] >= 0 for i in (4, 5, 6))
+
+
+def _parse_date(text):
+    import re
+
+    m = re.match(r"^(\d{4})-(\d{1,2})-(\d{1,2})", text or "")
+    if not m:
+        return None
+    try:
+        return dt.date(int(m[1]), int(m[2]), int(m[3]))
+    except ValueError:
+        return None
+
+
+def _level_rows_by_loop(pdf):
+    """Snapshot rows of every readable archive, parsed line by line with the csv module."""
+    import csv
+
+    out = []
+    for aid, content in zip(pdf["archive_id"], pdf["content"]):
+        try:
+            z = zipfile.ZipFile(io.BytesIO(content))
+        except zipfile.BadZipFile:
+            continue
+        for info in z.infolist():
+            if info.filename.rsplit("/", 1)[-1].lower() != "formationexperience.csv":
+                continue
+            text = z.read(info).decode("utf-8", errors="replace")
+            text = text[1:] if text.startswith("\ufeff") else text
+            for no, line in enumerate(text.split("\n"), start=1):
+                line = line[:-1] if line.endswith("\r") else line
+                if no == 1 or line == "":
+                    continue
+                fields = next(csv.reader([line]))
+                if len(fields) != 4:
+                    continue
+                team, date, formation, level = (None if f in ("", "NA") else f for f in fields)
+                lv = int(level) if level is not None and level.lstrip("-").isdigit() else None
+                out.append((int(aid), no, team, _parse_date(date), formation, lv))
+    return sorted(out, key=repr)
+
+
+def test_archive_level_rows_equal_loop(spark, sf_small):
+    from progression.sources.tables import read_archives
+
+    archives = read_archives(spark, sf_small)
+    got = level_rows(member_lines(archives))[0].collect()
+    got = sorted(((r.archive_id, r.line_no, r.team_id_hash, r.formation_date, r.formation, r.level) for r in got), key=repr)
+    assert got and got == _level_rows_by_loop(archives.toPandas())
