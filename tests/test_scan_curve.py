@@ -210,3 +210,22 @@ def test_curve_family_matches_brute_force(spark, sf_small):
     for name, (build, sql) in checks.items():
         got = build(focused).toPandas()
         assert diff(got, con.sql(sql).df(), list(got.columns)) == "", name
+
+
+def test_study_run_ranks_every_model_once(spark, sf_small):
+    from progression.plans import study
+
+    board = study.study_run(spark, sf_small).toPandas()
+    assert len(board) == 2178
+    assert sorted(board["rank"]) == list(range(1, 2179))
+    assert board.groupby("type").size().to_dict() == {"bloc": 495, "nls": 1683}
+    ordered = board.sort_values("rank")
+    keys = ordered["score"].round(9).fillna(float("inf")).tolist()
+    assert keys == sorted(keys)
+    board_df = spark.createDataFrame(board)
+    best = leaderboard.best_curve_models(board_df).toPandas()
+    assert best["rank"].tolist() == ordered[ordered["type"] == "nls"]["rank"].head(6).tolist()
+    counts = {r.type: (r.models, r.best_rank) for r in leaderboard.family_counts(board_df).collect()}
+    assert counts == {
+        t: (int((board["type"] == t).sum()), int(board.loc[board["type"] == t, "rank"].min())) for t in ("bloc", "nls")
+    }
