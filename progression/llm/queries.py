@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from progression.llm import embedding_dedup, language, minhash_dedup, mixing, packing, quality_rules
+from progression.llm import (
+    embedding_dedup,
+    language,
+    licences,
+    main_text,
+    minhash_dedup,
+    mixing,
+    packing,
+    quality_rules,
+    token_edits,
+    warc,
+)
+from progression.operators.stage import new_run_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +56,45 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more; one of each is kept."""
     return embedding_dedup.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and describe the records read back from them."""
+    warc.register(spark)
+    folder = new_run_dir(spark, "warc")
+    rows = warc.with_revisits(table(spark, data_dir, "pages"), "page_id", "url", "html")
+    rows.write.format("warc").mode("append").save(folder)
+    back = spark.read.format("warc").load(folder)
+    number = lambda c: F.substring_index(c, ":", -1).cast("long")
+    return back.select(
+        number("record_id").alias("page_id"),
+        F.coalesce(F.length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
+        "record_type",
+        number("refers_to").alias("refers_to"),
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article text of every web page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: Contact data in texts and the marks that replace it.
+REDACTIONS = {
+    r"[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})+": "<email>",
+    r"\b(?:\d{1,3}\.){3}\d{1,3}\b": "<ip>",
+    r"(?<!\w)\+?\d[\d ()-]{7,17}\d\b": "<phone>",
+}
+
+
+def redacted_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document before and after its contact data is redacted."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return token_edits.count_edited(token_edits.with_replacements(docs, REDACTIONS))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence families that every document names."""
+    return licences.scan(table(spark, data_dir, "documents"), licences.train(spark))
