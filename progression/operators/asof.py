@@ -13,15 +13,13 @@ hands each left row the latest right row seen so far, i.e. the nearest later
 one.  That is one shuffle and one sort, linear in the rows of a key.
 
 Before the union the right side is reduced to one row per (keys, time) holding
-the sorted distinct payloads, so repeated right rows (and a placeholder key
-holding a large share of them) are collapsed by a map-side partial aggregate
-before anything is shuffled, and ties survive as the array's elements.
+the distinct payloads and how often each occurs, so repeated right rows (and a
+placeholder key holding a large share of them) are collapsed by a map-side partial
+aggregate before anything is shuffled; every repeat attaches again afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,30 +31,24 @@ def asof_forward(
     left_time: str,
     right_time: str,
     payload: list[str],
-    *,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Left columns, then ``right_time`` and ``payload`` of each matched right row.
 
-    ``prepare`` may transform the partitioned union before matching (it sees
-    left rows with ``_k == 1`` and right rows with ``_k == 0`` and must keep
-    the right rows); it runs inside the same partitioning, so windows over a
-    superset of ``by`` there cost no extra shuffle.  Distinct payloads per
-    (keys, time) are attached once each.
+    A right row that is repeated attaches as often as it occurs.
     """
     lcols = list(left.columns)
     ties = (
         right.where(F.col(right_time).isNotNull())
+        .groupBy(*by, right_time, *payload)
+        .agg(F.count(F.lit(1)).cast("int").alias("_n"))
         .groupBy(*by, right_time)
-        .agg(F.array_sort(F.collect_set(F.struct(*payload))).alias("_ties"))
+        .agg(F.array_sort(F.collect_list(F.struct(*payload, "_n"))).alias("_ties"))
     )
     lt = left.where(F.col(left_time).isNotNull()).withColumns(
         {"_t": F.col(left_time), "_k": F.lit(1)}
     )
     rt = ties.withColumns({"_t": F.col(right_time), "_k": F.lit(0)})
     u = lt.unionByName(rt, allowMissingColumns=True).repartition(*by)
-    if prepare is not None:
-        u = prepare(u)
     w = (
         Window.partitionBy(*by)
         .orderBy(F.col("_t").desc(), F.col("_k").desc())
@@ -67,6 +59,7 @@ def asof_forward(
         ignorenulls=True,
     ).over(w)
     matched = u.withColumn("_m", nearest).where((F.col("_k") == 1) & F.col("_m").isNotNull())
+    repeated = F.flatten(F.transform("_m.ties", lambda p: F.array_repeat(p, p["_n"])))
     return matched.select(
-        *lcols, F.col("_m.t").alias(right_time), F.explode("_m.ties").alias("_p")
+        *lcols, F.col("_m.t").alias(right_time), F.explode(repeated).alias("_p")
     ).select(*lcols, right_time, *[F.col(f"_p.{c}").alias(c) for c in payload])

@@ -2,10 +2,10 @@
 
 The study gives every played match a row for every known formation, with zero
 minutes where the formation was not used.  The output is events x items by
-definition, so the item domain (ten formation labels) is gathered first,
-checked against a size bound and embedded in the plan as a literal array: each
-event row is exploded over it with no join and no shuffle.  Usage rows of
-labels outside the domain contribute no row, but their event still appears.
+definition.  The items stay inside the plan as one row that holds their array:
+every event row is exploded over it without a shuffle, whatever their number, and
+none reaches the driver.  Usage rows of items outside the domain contribute no row,
+but their event still appears.
 """
 
 from __future__ import annotations
@@ -13,24 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest item domain that is embedded in a plan.  The densified output has
-# events x items rows, so a larger domain means a request for an enormous table.
-MAX_DOMAIN = 10_000
-
-
-def item_domain(df: DataFrame, item: str, max_size: int = MAX_DOMAIN) -> list[str]:
-    """Distinct non-null values of ``item``, sorted; raises above ``max_size``.
-
-    Runs one aggregation over a single pruned column; only the distinct values
-    (at most ``max_size + 1`` of them) reach the driver.
-    """
-    values = [r[0] for r in df.select(item).where(F.col(item).isNotNull()).distinct().limit(max_size + 1).collect()]
-    if len(values) > max_size:
-        raise ValueError(
-            f"{item} has more than {max_size} distinct values; densifying over it "
-            "would multiply every event by that many rows"
-        )
-    return sorted(values)
+def item_domain(df: DataFrame, item: str) -> DataFrame:
+    """Distinct non-null values of ``item``, one row each."""
+    return df.select(item).where(F.col(item).isNotNull()).distinct()
 
 
 def densify(
@@ -38,7 +23,7 @@ def densify(
     event_keys: list[str],
     item: str,
     value: str,
-    domain: list[str],
+    domain: DataFrame,
     fill=0,
 ) -> DataFrame:
     """Rows of ``usage`` for known items plus a ``fill`` row per missing (event, item).
@@ -50,11 +35,12 @@ def densify(
     Events are the distinct ``event_keys`` tuples (nulls are values).
     """
     cols = event_keys + [item, value]
-    real = usage.select(*cols).where(F.col(item).isin(domain)).withColumn("_real", F.lit(True))
+    real = usage.select(*cols).join(domain, item, "left_semi").select(*cols).withColumn("_real", F.lit(True))
     events = usage.select(*event_keys).distinct()
-    grid = events.select(
+    items = domain.agg(F.collect_list(item).alias("_items"))
+    grid = events.crossJoin(items).select(
         *event_keys,
-        F.explode(F.array(*[F.lit(x) for x in domain])).alias(item),
+        F.explode("_items").alias(item),
         F.lit(fill).cast(usage.schema[value].dataType).alias(value),
         F.lit(False).alias("_real"),
     )

@@ -55,7 +55,7 @@ def series_window() -> Window:
     return Window.partitionBy(*SERIES).orderBy(*series_order())
 
 
-def formation_domain(levels: DataFrame) -> list[str]:
+def formation_domain(levels: DataFrame) -> DataFrame:
     """Known formations: distinct labels of the snapshot table (exact text)."""
     return item_domain(levels, FORMATION)
 
@@ -82,7 +82,7 @@ def played_matches(usage: DataFrame) -> DataFrame:
     )
 
 
-def densified_usage(levels: DataFrame, usage: DataFrame, domain: list[str] | None = None) -> DataFrame:
+def densified_usage(levels: DataFrame, usage: DataFrame, domain: DataFrame | None = None) -> DataFrame:
     """Every played match x every known formation; repeats kept, 0 where unused.
 
     Null match ids and dates are values here (a match key may contain nulls).
@@ -105,13 +105,13 @@ def next_snapshots(levels: DataFrame, usage: DataFrame) -> DataFrame:
     return out.withColumn("datediff", F.datediff(SNAP_DATE, MATCH_DATE))
 
 
-def observations(levels: DataFrame, usage: DataFrame, domain: list[str] | None = None) -> DataFrame:
+def observations(levels: DataFrame, usage: DataFrame, domain: DataFrame | None = None) -> DataFrame:
     """The observations table (columns :data:`OBS_COLUMNS`) from the raw tables."""
     dom = formation_domain(levels) if domain is None else domain
     return observations_typed(typed_levels(levels), typed_usage(usage), dom)
 
 
-def observations_typed(snaps: DataFrame, played: DataFrame, domain: list[str]) -> DataFrame:
+def observations_typed(snaps: DataFrame, played: DataFrame, domain: DataFrame) -> DataFrame:
     """Observations from typed snapshots (team, formation_date, formation, level)
     and typed played usage (team, match, match_date, formation, duration > 0).
 
@@ -241,10 +241,7 @@ j AS (
   WHERE fe.formation_date > u.match_date
 ),
 n AS (SELECT *, MIN(formation_date) OVER (PARTITION BY _rid) AS _first FROM j),
-d AS (
-  SELECT DISTINCT _rid, team_id_hash, match_id_hash, match_date, formation, duration, formation_date, level
-  FROM n WHERE formation_date = _first
-)
+d AS (SELECT * FROM n WHERE formation_date = _first)
 SELECT team_id_hash, match_id_hash, match_date, formation, duration, formation_date, level,
        datediff('day', match_date, formation_date)::INT AS datediff
 FROM d

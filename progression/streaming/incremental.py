@@ -69,11 +69,12 @@ class ObservationsMerger:
         all_levels = self._union("levels", batches, LEVELS_SCHEMA)
         all_usage = self._union("usage", batches, USAGE_SCHEMA)
         domain = item_domain(all_levels, FORMATION)
+        labels = list(domain.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64(FORMATION)), F.lit(0))).first())
         previous = self.current()
         old_domain = self.store.marker(f"observations_{merged[-1]}")["info"]["domain"] if merged else None
 
         def build() -> DataFrame:
-            if previous is None or old_domain != domain:
+            if previous is None or old_domain != labels:
                 return observations(all_levels, all_usage, domain)
             new_levels = self.store.read(f"raw_levels_{batch_id}")
             new_usage = self.store.read(f"raw_usage_{batch_id}")
@@ -84,7 +85,7 @@ class ObservationsMerger:
             kept = previous.join(teams, TEAM, "left_anti")
             return kept.unionByName(fresh)
 
-        out = self.store.ensure(f"observations_{batch_id}", build, lambda: {"domain": domain})
+        out = self.store.ensure(f"observations_{batch_id}", build, lambda: {"domain": labels})
         self.store.write(
             "merged_batches", self.spark.createDataFrame([(len(batches),)], "n long"), {"batches": batches}
         )

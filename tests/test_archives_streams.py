@@ -194,3 +194,42 @@ def test_archive_level_rows_equal_loop(spark, sf_small):
     got = level_rows(member_lines(archives))[0].collect()
     got = sorted(((r.archive_id, r.line_no, r.team_id_hash, r.formation_date, r.formation, r.level) for r in got), key=repr)
     assert got and got == _level_rows_by_loop(archives.toPandas())
+
+
+@pytest.mark.parametrize("lines", [50, 150_000])
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
+def test_damaged_member_is_quarantined_at_every_size(spark, lines, method):
+    # Made-up snapshot lines; one byte near the member's end is then changed.
+    text = "team_id_hash,date,formation,level\n" + "".join(f"t{i},2022-01-04,4-4-2,3\n" for i in range(lines))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", method) as z:
+        z.writestr("FormationExperience.csv", text)
+        end = z.start_dir
+    broken = bytearray(buf.getvalue())
+    broken[end - 20] ^= 0xFF
+    rows = [(1, "x.zip", dt.datetime(2022, 9, 7), bytes(broken))]
+    archive = spark.createDataFrame(rows, "archive_id long, file_name string, exported_at timestamp_ntz, content binary")
+    good, bad = level_rows(member_lines(archive))
+    assert good.count() == 0
+    assert [(r.member, r.line_no, r.raw_text.split(":")[0]) for r in bad.collect()] == [
+        ("levels", 0, "damaged member FormationExperience.csv")
+    ]
+    report = ingest.ingest_export_archives(archive, StageStore(spark, new_run_dir(spark, "damaged")))
+    assert {r.member: (r.status, r.rows_loaded) for r in report.collect()} == {"levels": ("unreadable", 0), "usage": ("missing", 0)}
+
+
+def test_later_download_is_loaded_by_the_next_run(spark, archives):
+    store = StageStore(spark, new_run_dir(spark, "later"))
+    first = ingest.ingest_export_archives(archives.where("archive_id = 1"), store).collect()
+    report = ingest.ingest_export_archives(archives.where("archive_id < 3"), store)
+    got = {(r.archive_id, r.member): r.status for r in report.collect()}
+    assert len(first) == 2
+    assert got == {(1, "levels"): "loaded", (1, "usage"): "loaded", (2, "levels"): "loaded", (2, "usage"): "missing"}
+
+
+def test_stream_reads_a_folder_table_by_its_address(spark, sf_small, scratch):
+    read_levels(spark, sf_small).limit(500).repartition(3).write.parquet(f"{scratch}/formation_levels.parquet")
+    plain = run_latest_level_stream(spark, scratch, new_run_dir(spark, "plain")).toPandas()
+    address = run_latest_level_stream(spark, f"file://{scratch}", new_run_dir(spark, "address"), max_files=1).toPandas()
+    assert len(plain) > 0
+    assert diff(plain, address) == ""

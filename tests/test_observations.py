@@ -71,7 +71,7 @@ def test_tied_snapshots_give_two_rows(spark):
     )
     got = sorted((r.level, r.previous_level) for r in ob.observations(lv, us).collect())
     assert got == [(3, None), (4, 3)]
-    assert ob.next_snapshots(lv, us).count() == 2
+    assert sorted(r.level for r in ob.next_snapshots(lv, us).collect()) == [3, 4, 4]
 
 
 def test_densify_keeps_matches_of_unknown_labels(spark):
@@ -134,3 +134,14 @@ def test_null_match_ids_ties_and_periods_match_sql(spark):
         and r.match_id_hash == "m2"
     )
     assert by_level == [(4, 5), (5, 4)]
+
+
+def test_densify_over_more_than_ten_thousand_labels(spark):
+    labels = spark.range(10_500).selectExpr("'t' team_id_hash", "'2022-01-04' date", "concat('f', id) formation", "3 level")
+    usage = spark.createDataFrame(
+        [("t", "m", "2022-01-03", "f7", 90)],
+        "team_id_hash string, match_id_hash string, match_date string, formation string, duration int",
+    )
+    got = ob.densified_usage(labels, usage)
+    assert got.count() == 10_500
+    assert [r.formation for r in got.where("duration > 0").collect()] == ["f7"]
