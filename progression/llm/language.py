@@ -93,10 +93,11 @@ def train(
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), (F.xxhash64(text_col) if order is None else order).alias("o"))
     rows = rows.where("text is not null and lang is not null").where(F.col("text").rlike(r"\p{L}"))
-    # Only hashes are ranked; the few texts chosen by them are then read.
+    # Only hashes are ranked; the few texts chosen by them are then read.  The choice,
+    # at most per_language rows a language, is broadcast, so no other text is shuffled.
     first = Window.partitionBy("lang").orderBy("o")
     chosen = rows.select("lang", "o").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language)
-    rows = rows.join(chosen, ["lang", "o"]).dropDuplicates(["lang", "o"]).orderBy("lang", "n").collect()
+    rows = rows.join(F.broadcast(chosen), ["lang", "o"]).dropDuplicates(["lang", "o"]).orderBy("lang", "n").collect()
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
