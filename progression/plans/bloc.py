@@ -247,10 +247,14 @@ def _with_params(spark: SparkSession, df: DataFrame, grid) -> DataFrame:
 
 def bloc_grid_search(focused: DataFrame, grid=None) -> DataFrame:
     """Score of every bloc model of the grid (one row per configuration)."""
-    spark = focused.sparkSession
     grid = grid or bloc_grid()
-    scores = grid_scores(grid_histogram(focused, grid))
-    return _with_params(spark, scores, grid).select(
+    return score_grid(grid_histogram(focused, grid), grid)
+
+
+def score_grid(hist: DataFrame, grid) -> DataFrame:
+    """Scores of the models of ``grid`` from a histogram that covers them."""
+    scores = grid_scores(hist.where(F.col("config_id").between(grid[0][0], grid[-1][0])))
+    return _with_params(hist.sparkSession, scores, grid).select(
         "config_id", "nb_of_blocs", "bloc_duration", "bloc_lost", "score"
     )
 
@@ -294,21 +298,21 @@ def bloc_top_models(scores: DataFrame, k: int = 6) -> DataFrame:
 
 
 def run_bloc_grid_search(
-    focused: DataFrame, store: StageStore, grid=None, configs_per_pass: int = 165, stage: str = "bloc_scores"
+    focused: DataFrame, store: StageStore, grid=None, configs_per_pass: int = 500, stage: str = "bloc_scores"
 ) -> DataFrame:
     """Grid search that writes its scores and resumes after a stop.
 
-    Configurations are scored in passes of ``configs_per_pass``; each pass is
-    written as its own stage, so a restart skips every configuration already
-    scored and only redoes the unfinished pass.
+    One scan of the rows writes the histogram of all models.  They are scored from
+    it in passes of ``configs_per_pass``; each pass is written as its own stage, so a
+    restart skips every configuration already scored.
     """
-    spark = focused.sparkSession
     grid = grid or bloc_grid()
+    scan = lambda: store.ensure(f"{stage}_histogram", lambda: grid_histogram(focused, grid))
     parts = []
     for i in range(0, len(grid), configs_per_pass):
         chunk = grid[i : i + configs_per_pass]
         name = f"{stage}_part_{chunk[0][0]:05d}_{chunk[-1][0]:05d}"
-        parts.append(store.ensure(name, lambda chunk=chunk: bloc_grid_search(focused, chunk)))
+        parts.append(store.ensure(name, lambda chunk=chunk: score_grid(scan(), chunk)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

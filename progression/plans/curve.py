@@ -167,15 +167,20 @@ def rounding_scores(focused: DataFrame, cap: int = REPORT_CURVE[0], loss: int =
 
 def grid_fits_and_scores(focused: DataFrame, grid) -> DataFrame:
     """Fit every curve of ``grid`` and score it under the three rounding modes."""
-    spark = focused.sparkSession
-    hist = curve_histogram(focused, grid)
+    return score_fits(curve_histogram(focused, grid), grid)
+
+
+def score_fits(hist: DataFrame, grid) -> DataFrame:
+    """Fits and scores of the curves of ``grid`` from a histogram that covers them."""
+    hist = hist.where(F.col("config_id").between(grid[0][0], grid[-1][0]))
     fits = fit_from_histogram(hist)
     cells = hist.join(fits, "config_id").withColumn(
         "_pred", prediction(F.col("a"), F.col("b"), F.col("state").cast("double"))
     )
-    scores = _macro_from_cells(_rounding_cells(cells), ["config_id", "rounding_fun"], "_r")
-    base = _grid_df(spark, grid).withColumn("rounding_fun", F.explode(F.array(*[F.lit(m) for m in ROUNDINGS])))
-    out = base.join(fits, "config_id", "left").join(scores, ["config_id", "rounding_fun"], "left")
+    # The coefficients stay with their cells, so that every curve is fitted once.
+    scores = _macro_from_cells(_rounding_cells(cells), ["config_id", "a", "b", "converged", "rounding_fun"], "_r")
+    base = _grid_df(hist.sparkSession, grid).withColumn("rounding_fun", F.explode(F.array(*[F.lit(m) for m in ROUNDINGS])))
+    out = base.join(scores, ["config_id", "rounding_fun"], "left")
     conv = F.coalesce(F.col("converged"), F.lit(False))
     return out.select(
         F.col("config_id").alias("fit_id"),
@@ -197,13 +202,17 @@ def saturation_grid_search(focused: DataFrame, grid=None) -> DataFrame:
 def run_saturation_grid_search(
     focused: DataFrame, store: StageStore, grid=None, fits_per_pass: int = 187, stage: str = "curve_scores"
 ) -> DataFrame:
-    """Curve grid search that writes its scores and resumes after a stop."""
+    """Curve grid search that writes its scores and resumes after a stop.
+
+    One scan of the rows writes the histogram of all curves; they are fitted from it.
+    """
     grid = grid or curve_grid()
+    scan = lambda: store.ensure(f"{stage}_histogram", lambda: curve_histogram(focused, grid))
     parts = []
     for i in range(0, len(grid), fits_per_pass):
         chunk = grid[i : i + fits_per_pass]
         name = f"{stage}_part_{chunk[0][0]:05d}_{chunk[-1][0]:05d}"
-        parts.append(store.ensure(name, lambda chunk=chunk: grid_fits_and_scores(focused, chunk)))
+        parts.append(store.ensure(name, lambda chunk=chunk: score_fits(scan(), chunk)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

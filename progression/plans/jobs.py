@@ -5,7 +5,8 @@
 (observations, the focused cohort, score tables, ingestion, streams) write
 them under a fresh run folder below the session's checkpoint directory and
 return the written table read back; the model jobs first write the focused
-cohort there, which cuts the lineage before the model scans.
+cohort there, which cuts the lineage before the model scans.  Jobs that take a
+``run_dir`` go on in that folder instead: what is finished there is not redone.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_levels(spark, data_dir), read_usage(spark, data_dir)
 
 
-def _store(spark: SparkSession, job: str) -> StageStore:
-    return StageStore(spark, new_run_dir(spark, job))
+def _store(spark: SparkSession, job: str, run_dir: str | None = None) -> StageStore:
+    return StageStore(spark, run_dir or new_run_dir(spark, job))
 
 
 def _observations(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -132,9 +133,9 @@ def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return bloc.mapping_coverage(_focused(spark, data_dir, "bloc_grid"))
 
 
-def bloc_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def bloc_grid_search(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     lv, us = _raw(spark, data_dir)
-    store = _store(spark, "bloc_grid")
+    store = _store(spark, "bloc_grid", run_dir)
     focused = study.focused_stage(store, study.observations_stage(store, lv, us))
     return bloc.run_bloc_grid_search(focused, store)
 
@@ -178,9 +179,9 @@ def rounding_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.rounding_scores(_focused(spark, data_dir, "curve"))
 
 
-def saturation_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def saturation_grid_search(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     lv, us = _raw(spark, data_dir)
-    store = _store(spark, "curve_grid")
+    store = _store(spark, "curve_grid", run_dir)
     focused = study.focused_stage(store, study.observations_stage(store, lv, us))
     return curve.run_saturation_grid_search(focused, store)
 
@@ -208,8 +209,8 @@ def curve_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----- leaderboard and the whole study -----
 
 
-def study_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return study.study_run(spark, data_dir)
+def study_run(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    return study.study_run(spark, data_dir, run_dir)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,11 +226,11 @@ def family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decay_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    lv, us = _raw(spark, data_dir)
-    run_dir = new_run_dir(spark, "discovery")
-    board = study.study_run(spark, data_dir, run_dir)
-    focused = StageStore(spark, run_dir).read("focused")
-    return discovery.decay_rule_discovery(focused, board)
+    return discovery.decay_rule_discovery(_focused(spark, data_dir, "discovery"))
+
+
+def level_transition_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discovery.level_transition_rule(_focused(spark, data_dir, "discovery"))
 
 
 # ----- archives -----
@@ -247,12 +248,12 @@ def archive_usage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.archive_usage_rows(read_archives(spark, data_dir))
 
 
-def ingest_export_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.ingest_export_archives(read_archives(spark, data_dir), _store(spark, "ingest"))
+def ingest_export_archives(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    return ingest.ingest_export_archives(read_archives(spark, data_dir), _store(spark, "ingest", run_dir))
 
 
-def archive_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _store(spark, "archive_observations")
+def archive_observations(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    store = _store(spark, "archive_observations", run_dir)
     return store.ensure("observations", lambda: ingest.archive_observations(read_archives(spark, data_dir)))
 
 
@@ -318,14 +319,14 @@ def distinct_teams_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----- streaming and incremental -----
 
 
-def latest_level_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_level.run_latest_level_stream(spark, data_dir, new_run_dir(spark, "latest_level"))
+def latest_level_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    return latest_level.run_latest_level_stream(spark, data_dir, run_dir or new_run_dir(spark, "latest_level"))
 
 
-def observations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return obs_stream.run_observations_stream(spark, data_dir, _store(spark, "observations_stream"))
+def observations_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    return obs_stream.run_observations_stream(spark, data_dir, _store(spark, "observations_stream", run_dir))
 
 
-def observations_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def observations_incremental(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     lv, us = _raw(spark, data_dir)
-    return incremental.observations_incremental(lv, us, _store(spark, "observations_incremental"))
+    return incremental.observations_incremental(lv, us, _store(spark, "observations_incremental", run_dir))

@@ -1,97 +1,63 @@
 """Streaming: the latest known level per team and formation.
 
-Snapshot rows are read as a stream.  The state per (team, formation) is the
-latest snapshot date seen, the lowest and highest level on that date and the
-number of rows on it; it is kept by ``applyInPandasWithState`` in the
-checkpointed state store, so a restarted query continues from its last
-committed batch without counting any row twice.  Late rows update the state
-as soon as they arrive.  Each batch's updated keys are appended to an output
-log with their batch id; the table view keeps the newest row per key.
+Snapshot rows are read as a stream.  Each batch is reduced to its latest snapshot
+date per (team, formation), with the lowest and highest level and the number of
+rows on that date, and written to a log; the table merges the log the same way.
+Rows are aggregated before they are shuffled, so a key with very many rows is no
+burden, and late rows count as soon as they arrive.  A batch that is repeated
+after a stop replaces its own part of the log, so no row counts twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from progression.functions.dates import parse_ymd, ymd_sql
-from progression.session import ship_package
 from progression.sources.tables import LEVELS, read_stream
 
-OUTPUT_SCHEMA = (
-    "team_id_hash string, formation string, latest_date date, min_level int, max_level int, rows_on_latest bigint"
-)
-STATE_SCHEMA = "latest_date date, min_level int, max_level int, rows_on_latest long"
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        latest, lo, hi, n = state.get
-    else:
-        latest, lo, hi, n = None, None, None, 0
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf["formation_date"].max()
-        on_top = pdf[pdf["formation_date"] == top]["level"]
-        if latest is None or top > latest:
-            latest, lo, hi, n = top, int(on_top.min()), int(on_top.max()), int(len(on_top))
-        elif top == latest:
-            lo, hi, n = min(lo, int(on_top.min())), max(hi, int(on_top.max())), n + int(len(on_top))
-    state.update((latest, lo, hi, n))
-    yield pd.DataFrame(
-        {
-            "team_id_hash": [key[0]],
-            "formation": [key[1]],
-            "latest_date": [latest],
-            "min_level": [lo],
-            "max_level": [hi],
-            "rows_on_latest": [n],
-        }
-    )
+KEYS = ["team_id_hash", "formation"]
 
 
-def latest_level_updates(stream: DataFrame) -> DataFrame:
-    """Streaming DataFrame of updated (team, formation) rows from raw snapshot rows."""
-    ship_package(stream.sparkSession)
-    typed = stream.select(
-        "team_id_hash", "formation", parse_ymd("date").alias("formation_date"), F.col("level").cast("int").alias("level")
-    ).where(F.col("formation_date").isNotNull() & F.col("level").isNotNull())
-    return typed.groupBy("team_id_hash", "formation").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+def latest_levels(parts: DataFrame) -> DataFrame:
+    """Merge rows (team, formation, latest_date, min_level, max_level, rows_on_latest) to one a key."""
+    per_date = parts.groupBy(*KEYS, "latest_date").agg(
+        F.min("min_level").alias("min_level"),
+        F.max("max_level").alias("max_level"),
+        F.sum("rows_on_latest").alias("rows_on_latest"),
     )
+    newest = F.max_by(F.struct("latest_date", "min_level", "max_level", "rows_on_latest"), "latest_date")
+    return per_date.groupBy(*KEYS).agg(newest.alias("s")).select(*KEYS, "s.*")
+
+
+def single_snapshots(levels: DataFrame) -> DataFrame:
+    """Raw snapshot rows in the form that ``latest_levels`` merges; rows without date or level are left out."""
+    level = F.col("level").cast("int")
+    return levels.select(
+        *KEYS,
+        parse_ymd("date").alias("latest_date"),
+        level.alias("min_level"),
+        level.alias("max_level"),
+        F.lit(1).cast("long").alias("rows_on_latest"),
+    ).where("latest_date is not null and min_level is not null")
 
 
 def run_latest_level_stream(spark: SparkSession, data_dir: str, run_dir: str, max_files: int | None = None) -> DataFrame:
     """Run the stream over what is available now; return the latest-level table."""
-    src = read_stream(spark, data_dir, LEVELS, max_files)
-    out_path = f"{run_dir}/latest_level_log"
+    log = f"{run_dir}/latest_level_log"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(out_path)
+        latest_levels(batch).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
     q = (
-        latest_level_updates(src)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{run_dir}/latest_level_checkpoint")
+        single_snapshots(read_stream(spark, data_dir, LEVELS, max_files))
+        .writeStream.option("checkpointLocation", f"{run_dir}/latest_level_checkpoint")
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return latest_table(spark.read.parquet(out_path))
-
-
-def latest_table(log: DataFrame) -> DataFrame:
-    """Newest row per key of an update log."""
-    newest = log.groupBy("team_id_hash", "formation").agg(
-        F.max_by(F.struct("latest_date", "min_level", "max_level", "rows_on_latest"), F.col("_batch")).alias("s")
-    )
-    return newest.select("team_id_hash", "formation", "s.*")
+    return latest_levels(spark.read.parquet(log))
 
 
 # SQL statement of the expected final table, for DuckDB over the raw snapshot table.
