@@ -121,3 +121,53 @@ def fit_groups(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf["rows"].to_numpy(dtype=np.float64),
     )
     return pd.DataFrame({"config_id": [cid], "a": [a], "b": [b], "converged": [ok]})
+
+
+# The walk below multiplies 1 + b by this factor per step, up to these ends.
+WALK_FACTOR = 1.005
+WALK_ENDS = (1e-9, 1e8)
+
+
+def fit_downhill(x: np.ndarray, y: np.ndarray, w: np.ndarray, b0: float = START_B) -> tuple[float | None, float | None, bool]:
+    """First minimum of the squared error met when ``b`` walks downhill from ``b0``.
+
+    For every ``b`` above -1 the best ``a`` is known in closed form, which leaves one
+    dimension.  Small steps find where the slope changes its sign, halving the step
+    there gives the minimum.  Data whose error falls all the way to an end of the walk
+    (or doesn't change, as with a single ``x``) have none: ``converged`` is false.
+    """
+    keep = np.isfinite(x) & np.isfinite(y) & (w > 0)
+    xs, at = np.unique(x[keep], return_inverse=True)
+    if len(xs) < 2:
+        return None, None, False
+    n, total = np.bincount(at, w[keep]), np.bincount(at, (w * y)[keep])
+
+    def best_a(b: np.ndarray) -> np.ndarray:
+        g = xs / (b[:, None] + xs)
+        return (g @ total) / (g * g @ n)
+
+    def slope(b: np.ndarray) -> np.ndarray:
+        """Half the derivative of the squared error in ``b``, at the best ``a``."""
+        a, den = best_a(b)[:, None], b[:, None] + xs
+        return (a * xs / den**2 * (total - n * a * xs / den)).sum(axis=1)
+
+    left = slope(np.array([b0]))[0] > 0
+    factor, end = (1 / WALK_FACTOR, WALK_ENDS[0]) if left else (WALK_FACTOR, WALK_ENDS[1])
+    last = 1 + b0
+    while last > end if left else last < end:
+        walk = last * factor ** np.arange(257)
+        turned = np.flatnonzero((slope(walk[1:] - 1) > 0) != left)
+        if len(turned):
+            low, high = sorted(walk[turned[0] : turned[0] + 2] - 1)
+            for _ in range(80):
+                middle = (low + high) / 2
+                low, high = (low, middle) if slope(np.array([middle]))[0] > 0 else (middle, high)
+            return float(best_a(np.array([low]))[0]), float(low), True
+        last = walk[-1]
+    return None, None, False
+
+
+def fit_cells(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One histogram group (x, y, rows) to a row of a, b (six decimals) and converged."""
+    a, b, ok = fit_downhill(*(pdf[c].to_numpy(dtype=np.float64, na_value=np.nan) for c in ("x", "y", "rows")))
+    return pd.DataFrame({"a": [round(a, 6) if ok else None], "b": [round(b, 6) if ok else None], "converged": [ok]})

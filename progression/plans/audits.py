@@ -22,6 +22,7 @@ from progression.plans.observations import (
     LEVEL,
     MATCH,
     MATCH_DATE,
+    SERIES,
     SNAP_DATE,
     TEAM,
     next_snapshots,
@@ -122,6 +123,22 @@ def level_transition_counts(obs: DataFrame) -> DataFrame:
     )
 
 
+def level_decay_by_gap(obs: DataFrame) -> DataFrame:
+    """Level changes of unplayed formations by the days and matches since the snapshot before."""
+    dates = obs.groupBy(*SERIES, SNAP_DATE).agg(
+        F.max(LEVEL).alias("top"),
+        F.max(DURATION).alias("played"),
+        F.count_distinct(F.struct(MATCH, MATCH_DATE)).cast("int").alias("matches"),
+    )
+    w = Window.partitionBy(*SERIES).orderBy(SNAP_DATE)
+    steps = dates.withColumns(
+        {"gap_days": F.datediff(SNAP_DATE, F.lag(SNAP_DATE).over(w)), "change": F.col("top") - F.lag("top").over(w)}
+    )
+    return steps.where(F.col("gap_days").isNotNull() & (F.col("played") == 0)).groupBy("gap_days", "matches").agg(
+        F.count("*").alias("intervals"), F.avg("change").alias("mean_change"), F.count_if(F.col("change") < 0).alias("fallen")
+    )
+
+
 def extraction_calendar(levels: DataFrame) -> DataFrame:
     t = typed_levels(levels).where(F.col(SNAP_DATE).isNotNull())
     return t.groupBy(SNAP_DATE).agg(
@@ -266,6 +283,21 @@ SELECT duration > 0 AS played, previous_level, level, COUNT(*) AS rows
 FROM o WHERE previous_level IS NOT NULL GROUP BY ALL
 """
 
+LEVEL_DECAY_BY_GAP_SQL = f"""
+WITH d AS (
+  SELECT team_id_hash, formation, formation_date, MAX(level) AS top, MAX(duration) AS played,
+         COUNT(DISTINCT COALESCE(match_id_hash, '?') || match_date)::INT AS matches
+  FROM ({OBSERVATIONS_SQL}) GROUP BY ALL
+),
+s AS (
+  SELECT *, formation_date - LAG(formation_date) OVER w AS gap_days, top - LAG(top) OVER w AS change
+  FROM d WINDOW w AS (PARTITION BY team_id_hash, formation ORDER BY formation_date)
+)
+SELECT gap_days::INT AS gap_days, matches, COUNT(*) AS intervals, AVG(change) AS mean_change,
+       COUNT(*) FILTER (change < 0) AS fallen
+FROM s WHERE gap_days IS NOT NULL AND played = 0 GROUP BY gap_days, matches
+"""
+
 EXTRACTION_CALENDAR_SQL = f"""
 WITH t AS (SELECT team_id_hash, {_ymd('date')} AS formation_date FROM formation_levels)
 SELECT formation_date, dayname(formation_date) AS weekday, COUNT(DISTINCT team_id_hash) AS teams,

@@ -114,6 +114,12 @@ def focus_cohort(obs: DataFrame) -> DataFrame:
     return flagged.where(~F.col("_bad_gap") & (F.col("_rises") == 0)).select(*FOCUSED_COLUMNS)
 
 
+def steady_series(obs: DataFrame) -> DataFrame:
+    """Whole series, entry or not, that pass both quality rules."""
+    flagged = _flag_series(with_gap_days(obs))
+    return flagged.where(~F.col("_bad_gap") & (F.col("_rises") == 0)).select(*FOCUSED_COLUMNS)
+
+
 def cohort_funnel(obs: DataFrame) -> DataFrame:
     """Rows and series kept at each stage, observations to focused table."""
     trimmed = F.col(SNAP_DATE) >= F.col("_entry")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from progression.operators.stage import StageStore, new_run_dir
 from progression.plans import audits, bloc, cohort, curve, discovery, ingest, leaderboard, observations as ob, study
+from progression.plans import outlook, repair, validation
 from progression.sources import archives as arch
 from progression.sources.tables import read_archives, read_levels, read_usage
 from progression.sources import tables
@@ -233,6 +234,35 @@ def level_transition_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.level_transition_rule(_focused(spark, data_dir, "discovery"))
 
 
+# ----- how far the models carry -----
+
+
+def _stages(spark: SparkSession, data_dir: str, job: str, run_dir: str | None) -> tuple[StageStore, DataFrame, DataFrame]:
+    """The run's stages with its observations and focused table."""
+    store = _store(spark, job, run_dir)
+    obs = study.observations_stage(store, *_raw(spark, data_dir))
+    return store, obs, study.focused_stage(store, obs)
+
+
+def bloc_holdout_scores(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    store, _, focused = _stages(spark, data_dir, "holdout", run_dir)
+    return validation.bloc_holdout_scores(focused, store)
+
+
+def curve_fit_by_formation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.curve_fit_by_formation(_focused(spark, data_dir, "curve"))
+
+
+def curve_grid_by_level_range(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    store, obs, focused = _stages(spark, data_dir, "level_range", run_dir)
+    return validation.curve_grid_by_level_range(obs, focused, store)
+
+
+def series_outlook(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    store, _, focused = _stages(spark, data_dir, "outlook", run_dir)
+    return outlook.series_outlook(focused, store)
+
+
 # ----- archives -----
 
 
@@ -252,6 +282,14 @@ def ingest_export_archives(spark: SparkSession, data_dir: str, run_dir: str | No
     return ingest.ingest_export_archives(read_archives(spark, data_dir), _store(spark, "ingest", run_dir))
 
 
+def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arch.rejects(arch.member_lines(read_archives(spark, data_dir)))
+
+
+def daily_archive_loads(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    return ingest.daily_archive_loads(read_archives(spark, data_dir), _store(spark, "daily_loads", run_dir))
+
+
 def archive_observations(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     store = _store(spark, "archive_observations", run_dir)
     return store.ensure("observations", lambda: ingest.archive_observations(read_archives(spark, data_dir)))
@@ -284,6 +322,14 @@ def level_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.level_transition_counts(_observations(spark, data_dir, "transitions"))
 
 
+def level_decay_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.level_decay_by_gap(_observations(spark, data_dir, "decay"))
+
+
+def repair_usage_labels(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    return repair.repair_usage_labels(*_raw(spark, data_dir), _store(spark, "label_repair", run_dir))
+
+
 def extraction_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.extraction_calendar(read_levels(spark, data_dir))
 

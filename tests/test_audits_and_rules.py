@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from progression.operators.stage import new_run_dir
-from progression.plans import audits, bloc, cohort, discovery, jobs
+from progression.plans import audits, bloc, cohort, discovery, jobs, outlook, repair, validation
 from progression.plans import observations as ob
 from progression.streaming.latest_level import LATEST_LEVEL_SQL
 from tests.compare import diff
@@ -25,6 +25,9 @@ STATEMENTS = {
     "tied_snapshot_matches": audits.TIED_SNAPSHOT_MATCHES_SQL,
     "observation_series_stats": audits.OBSERVATION_SERIES_STATS_SQL,
     "busiest_teams": audits.BUSIEST_TEAMS_SQL,
+    "level_decay_by_gap": audits.LEVEL_DECAY_BY_GAP_SQL,
+    "repair_usage_labels": repair.REPAIR_USAGE_LABELS_SQL,
+    "series_outlook": outlook.SERIES_OUTLOOK_SQL,
     "level_transition_rule": discovery.LEVEL_TRANSITION_RULE_SQL,
 }
 
@@ -43,6 +46,7 @@ def test_job_equals_its_sql(spark, request, folder, name):
         ("mapping_coverage", bloc.MAPPING_COVERAGE_SQL),
         ("bloc_grid_level_errors", bloc.BLOC_GRID_LEVEL_ERRORS_SQL),
         ("bloc_top_models", bloc.BLOC_TOP_MODELS_SQL),
+        ("bloc_holdout_scores", validation.BLOC_HOLDOUT_SCORES_SQL),
     ],
 )
 def test_grid_table_equals_its_sql(spark, sf_small, name, sql):
