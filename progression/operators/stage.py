@@ -82,10 +82,10 @@ class StageStore:
     def read(self, stage: str) -> DataFrame:
         return self.spark.read.parquet(self.path(stage))
 
-    def write(self, stage: str, df: DataFrame, info: dict | None = None) -> DataFrame:
-        """Write ``df`` as stage ``stage``, record its row count, return it read back."""
-        df.write.mode("overwrite").parquet(self.path(stage))
-        out = self.read(stage)
+    def write(self, stage: str, df: DataFrame, info: dict | None = None, by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` (in a folder per value of ``by``), record its row count, return it read back."""
+        df.write.mode("overwrite").partitionBy(by or []).parquet(self.path(stage))
+        out = self.spark.read.schema(df.schema).parquet(self.path(stage))
         rows = out.count()
         self.spark.createDataFrame(
             [(stage, rows, json.dumps(info or {}))], _MARKER_SCHEMA
@@ -93,13 +93,17 @@ class StageStore:
         return out
 
     def ensure(
-        self, stage: str, build: Callable[[], DataFrame], info: Callable[[], dict] | None = None
+        self,
+        stage: str,
+        build: Callable[[], DataFrame],
+        info: Callable[[], dict] | None = None,
+        by: list[str] | None = None,
     ) -> DataFrame:
         """Read a finished stage, or build, write and mark it."""
         if self.done(stage):
             return self.read(stage)
         df = build()
-        return self.write(stage, df, info() if info else None)
+        return self.write(stage, df, info() if info else None, by)
 
     def counts(self, stages: list[str]) -> DataFrame:
         """Row counts recorded for the finished stages among ``stages``."""

@@ -1,16 +1,16 @@
 """Incremental maintenance of the observations table.
 
 New extractions arrive twice a week.  Rather than rebuilding observations
-from scratch, each batch of raw rows is merged:
+from scratch, each batch of raw rows is merged.  All tables lie in folders by team
+bucket, and a batch reads and writes only the buckets of its own teams:
 
-1. the batch's raw rows are appended to the accumulated raw tables;
-2. the affected teams are those with a row in the batch; an observation of a
-   team depends only on that team's usage and snapshots (and on the set of
-   known formations), so their observations are recomputed from the
-   accumulated rows of those teams alone, previous_level included;
-3. the new version of the table is the previous version without the affected
-   teams plus the recomputed rows.  If the batch adds a formation label the
-   domain changes and every team is affected.
+1. the batch's raw rows are written, and so are the formation labels it brings;
+2. an observation of a team depends only on that team's usage and snapshots (and on
+   the set of known formations), so the observations of the batch's teams are
+   recomputed from all of their rows, previous_level included;
+3. those and the unchanged observations of the same buckets become the buckets' new
+   version.  The record of merges says which batch holds the current version of
+   each bucket.  A new formation label changes the domain, and so every bucket.
 
 Each batch is written as its own stages with completion markers, so a restart
 resumes at the first batch that was not merged, and a merged batch is never
@@ -19,77 +19,110 @@ merged twice.  The final table equals a full rebuild over all rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from progression.functions.dates import parse_ymd
 from progression.operators.densify import item_domain
 from progression.operators.stage import StageStore
-from progression.plans.observations import FORMATION, TEAM, observations
+from progression.plans.observations import FORMATION, OBS_COLUMNS, TEAM, observations
 from progression.sources.tables import LEVELS_SCHEMA, USAGE_SCHEMA
 
+_BUCKET = "_bucket"
+_LABELS = T.StructType([T.StructField(FORMATION, T.StringType())])
+
 
 class ObservationsMerger:
-    """Merge batches of raw snapshot and usage rows into an observations table."""
+    """Merge batches of raw snapshot and usage rows into an observations table.
+
+    ``buckets`` is how many parts the teams are split into; it stays the same for all
+    batches of one run folder.
+    """
 
-    def __init__(self, store: StageStore):
+    def __init__(self, store: StageStore, buckets: int = 32):
         self.store = store
         self.spark = store.spark
+        self.buckets = buckets
 
-    def _merged(self) -> list[str]:
+    def _record(self) -> dict:
+        """The merged batches, the batch with each bucket's current version, and the table's schema."""
         m = self.store.marker("merged_batches")
-        return m["info"]["batches"] if m else []
+        return m["info"] if m else {"batches": [], "current": {}, "schema": None}
 
     def is_merged(self, batch_id: str) -> bool:
-        return batch_id in self._merged()
-
-    def _union(self, kind: str, batches: list[str], schema) -> DataFrame:
-        parts = [self.store.read(f"raw_{kind}_{b}") for b in batches]
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return batch_id in self._record()["batches"]
+
+    def _read(self, kind: str, batches: list[str], schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
+        """Rows that ``batches`` wrote, of some buckets only where given."""
+        if buckets is not None:
+            schema = T.StructType([*(f for f in schema if f.name != _BUCKET), T.StructField(_BUCKET, T.IntegerType())])
+        parts = [self.spark.read.schema(schema).parquet(self.store.path(f"{kind}_{b}")) for b in batches]
+        out = reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
+        return out if buckets is None else out.where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
+
+    def _bucketed(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(_BUCKET, F.pmod(F.xxhash64(TEAM), F.lit(self.buckets)).cast("int"))
+
+    def _version(self, record: dict, buckets: list[int]) -> DataFrame:
+        """Current observations of ``buckets``."""
+        holders: dict[str, list[int]] = {}
+        for b in buckets:
+            if str(b) in record["current"]:
+                holders.setdefault(record["current"][str(b)], []).append(b)
+        schema = T.StructType.fromJson(record["schema"])
+        parts = [self._read("observations", [batch], schema, held) for batch, held in holders.items()]
+        return reduce(DataFrame.unionByName, parts) if parts else self._read("observations", [], schema, [])
 
     def current(self) -> DataFrame | None:
-        merged = self._merged()
-        if not merged:
-            return None
-        return self.store.read(f"observations_{merged[-1]}")
+        """The observations after the last merged batch; None before the first."""
+        record = self._record()
+        return self._version(record, list(range(self.buckets))).select(*OBS_COLUMNS) if record["batches"] else None
 
     def merge(self, batch_id: str, levels: DataFrame, usage: DataFrame) -> DataFrame:
         """Merge one batch of raw rows (raw schemas, dates as text); returns the table."""
-        merged = self._merged()
+        record = self._record()
+        merged = record["batches"]
         if batch_id in merged:
-            return self.store.read(f"observations_{batch_id}")
-        self.store.ensure(f"raw_levels_{batch_id}", lambda: levels.select(*LEVELS_SCHEMA.names))
-        self.store.ensure(f"raw_usage_{batch_id}", lambda: usage.select(*USAGE_SCHEMA.names))
-        batches = merged + [batch_id]
-        all_levels = self._union("levels", batches, LEVELS_SCHEMA)
-        all_usage = self._union("usage", batches, USAGE_SCHEMA)
-        domain = item_domain(all_levels, FORMATION)
-        labels = list(domain.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64(FORMATION)), F.lit(0))).first())
-        previous = self.current()
-        old_domain = self.store.marker(f"observations_{merged[-1]}")["info"]["domain"] if merged else None
+            return self.current()
+        keep = lambda kind, df: self.store.ensure(f"{kind}_{batch_id}", lambda: self._bucketed(df), by=[_BUCKET])
+        new_levels = keep("raw_levels", levels.select(*LEVELS_SCHEMA.names))
+        new_usage = keep("raw_usage", usage.select(*USAGE_SCHEMA.names))
+        known = self._read("labels", merged, _LABELS)
+        labels = self.store.ensure(
+            f"labels_{batch_id}", lambda: item_domain(new_levels, FORMATION).join(known, FORMATION, "left_anti")
+        )
+        batches = [*merged, batch_id]
+        domain = self._read("labels", batches, _LABELS)
+        teams = new_levels.select(TEAM, _BUCKET).unionByName(new_usage.select(TEAM, _BUCKET)).distinct()
+        everything = labels.count() > 0
+        touched = list(range(self.buckets))
+        if not everything:  # at most one number per bucket reaches the driver
+            touched = sorted(r[0] for r in teams.select(_BUCKET).distinct().collect())
 
         def build() -> DataFrame:
-            if previous is None or old_domain != labels:
-                return observations(all_levels, all_usage, domain)
-            new_levels = self.store.read(f"raw_levels_{batch_id}")
-            new_usage = self.store.read(f"raw_usage_{batch_id}")
-            teams = new_levels.select(TEAM).unionByName(new_usage.select(TEAM)).distinct()
-            lv = all_levels.join(teams, TEAM, "left_semi")
-            us = all_usage.join(teams, TEAM, "left_semi")
-            fresh = observations(lv, us, domain)
-            kept = previous.join(teams, TEAM, "left_anti")
-            return kept.unionByName(fresh)
-
-        out = self.store.ensure(f"observations_{batch_id}", build, lambda: {"domain": labels})
+            all_levels = self._read("raw_levels", batches, LEVELS_SCHEMA, touched)
+            all_usage = self._read("raw_usage", batches, USAGE_SCHEMA, touched)
+            if everything or not merged:
+                return self._bucketed(observations(all_levels, all_usage, domain))
+            own = teams.select(TEAM)
+            fresh = observations(all_levels.join(own, TEAM, "left_semi"), all_usage.join(own, TEAM, "left_semi"), domain)
+            kept = self._version(record, touched).join(own, TEAM, "left_anti")
+            return self._bucketed(kept.unionByName(fresh))
+
+        written = self.store.ensure(f"observations_{batch_id}", build, by=[_BUCKET])
         self.store.write(
-            "merged_batches", self.spark.createDataFrame([(len(batches),)], "n long"), {"batches": batches}
+            "merged_batches",
+            self.spark.createDataFrame([(len(batches),)], "n long"),
+            {
+                "batches": batches,
+                "current": record["current"] | {str(b): batch_id for b in touched},
+                "schema": record["schema"] or written.schema.jsonValue(),
+            },
         )
-        return out
+        return self.current()
 
 
 # Date that splits the incremental demonstration into its two batches.
