@@ -64,7 +64,9 @@ class ObservationsMerger:
         return out if buckets is None else out.where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(_BUCKET, F.pmod(F.xxhash64(TEAM), F.lit(self.buckets)).cast("int"))
+        """``df`` with its bucket; rebalancing gives few files per bucket and splits a large one."""
+        rows = df.withColumn(_BUCKET, F.pmod(F.xxhash64(TEAM), F.lit(self.buckets)).cast("int"))
+        return rows.hint("rebalance", F.col(_BUCKET))
 
     def _version(self, record: dict, buckets: list[int]) -> DataFrame:
         """Current observations of ``buckets``."""
