@@ -1,20 +1,25 @@
 """Near-duplicate vectors by cosine, found on a refined neighbour graph (NN-descent).
 
-1. Random hyperplanes put vectors into small blocks several times over; the
-   nearest others in those blocks start each vector's neighbour list.
+1. Random hyperplanes through the mean put vectors into small blocks several times
+   over, the more often the larger the table; the nearest others in those blocks
+   start each vector's neighbour list.  Where a block had to be split, its members
+   outside the block's main group then meet all its others.
 2. Refinement: a vector's neighbours, and those it is a neighbour of, are compared
    with each other, for a neighbour's neighbour is likely to be one's own.  Lists
    keep the nearest.
 3. Every block also emits the links at or above the threshold that hold its groups
    together, so a full list cannot cut a large group apart.
-4. An audit compares a sample of vectors with all others; while it finds a link
-   that the graph misses, refinement goes on.
+4. An audit compares samples of vectors with all others.  A link that the groups miss
+   is added, and new planes and another refinement follow.  The search ends when
+   samples with enough linked vectors show no miss, or every vector was sampled.
 5. Lists full of links are enlarged to all members of their group, compared in
    blocks of bounded size in double precision, which also counts everyone's links.
 """
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,12 +29,17 @@ from progression.llm.blocks import bounded_blocks, map_arrow, map_blocks
 from progression.llm.components import connected_components
 from progression.llm.scratch import Scratch
 
-#: Times that vectors are dealt into starting blocks, and the size aimed at.
-TABLES, LEAF = 12, 256
+#: Least and most times that vectors are dealt into starting blocks at once, and the size aimed at.
+TABLES, MOST_TABLES, LEAF = 12, 128, 256
+#: Chance that two vectors at the threshold share a starting block.
+MEET = 0.98
 #: Most vectors compared with each other at once.
 BLOCK = 1024
 NEIGHBOURS = 8
-AUDIT, ROUNDS = 512, 6
+#: Vectors in one audit sample, and samples in a row that may lack linked vectors.
+AUDIT, SAMPLES = 8192, 8
+#: With no miss among so many linked vectors, 99 % of all are complete at 95 % confidence.
+ENOUGH = 300
 
 _LISTS = "id long, near array<struct<sim: float, id: long>>, link long"
 
@@ -95,41 +105,93 @@ def _compare(blocks: DataFrame, k: int, threshold: float) -> DataFrame:
     return map_blocks(blocks.select("block", "id", "vector"), "block", nearest, _LISTS)
 
 
-def _codes(data: DataFrame, bits: int, dim: int, seed: int) -> DataFrame:
-    """For each table, the side of each of ``bits`` random planes on which a vector lies."""
-    planes = np.random.default_rng(seed).standard_normal((dim, TABLES * max(bits, 1)))
+def _mean(data: DataFrame, size: int) -> np.ndarray:
+    def run(batches):
+        total = sum(_unit(batch["vector"]).sum(0) for batch in batches if batch.num_rows)
+        if np.ndim(total):
+            yield pa.RecordBatch.from_pydict({"total": pa.array([total.tolist()], pa.list_(pa.float64()))})
+
+    return np.sum([r["total"] for r in map_arrow(data, run, "total array<double>").collect()], axis=0) / size
+
+
+def tables_needed(bits: int, threshold: float, mean: np.ndarray) -> int:
+    """Tables in which two vectors at the threshold share a code at least once, with chance ``MEET``.
+
+    Seen from the mean, their angle is wider than from zero.
+    """
+    off = min(float(mean @ mean), 0.999)
+    angle = np.arccos(np.clip((threshold - off) / (1 - off), -1, 1))
+    together = min((1 - angle / np.pi) ** bits, MEET)
+    return int(np.clip(np.ceil(np.log(1 - MEET) / np.log1p(-together)), TABLES, MOST_TABLES))
+
+
+def _codes(data: DataFrame, bits: int, tables: int, mean: np.ndarray, seed: int) -> DataFrame:
+    """For each table, the side of each of ``bits`` random planes through ``mean`` on which a vector lies."""
+    planes = np.random.default_rng(seed).standard_normal((len(mean), tables * max(bits, 1)))
+    if not bits:
+        planes[:] = 0
 
     def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                side = (_unit(batch["vector"]) @ planes > 0).reshape(batch.num_rows, TABLES, -1)
-                code = (side * (1 << np.arange(side.shape[2]))).sum(2) * TABLES + np.arange(TABLES)
+        for whole in batches:
+            for lo in range(0, whole.num_rows, 1024):
+                batch = whole.slice(lo, 1024)
+                side = ((_unit(batch["vector"]) - mean) @ planes > 0).reshape(batch.num_rows, tables, -1)
+                code = (side * (1 << np.arange(side.shape[2]))).sum(2) * tables + np.arange(tables)
                 yield pa.RecordBatch.from_pydict({"id": batch["id"], "vector": batch["vector"], "codes": pa.array(code.tolist(), pa.list_(pa.int64()))})
 
     coded = map_arrow(data, run, "id long, vector binary, codes array<long>")
     return coded.select("id", "vector", F.explode("codes").alias("code"))
 
 
-def _missed(data: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Links of a sample of at most ``AUDIT`` vectors to all others that ``groups`` lacks.
+def _crossing(codes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Blocks (id, block) in which the parts of codes with over ``BLOCK`` vectors meet.
 
-    One per sampled vector, batch and foreign group is enough to mend the graph.
+    Only members outside a code's largest group need to meet all others, so a
+    great many copies of one vector cost one pass.
     """
-    rows = data.join(groups, data.id == groups.node, "left").select("id", "vector", F.coalesce("component", "id").alias("group"))
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(AUDIT).collect()
-    ids, group = np.array([r["id"] for r in sample]), np.array([r["group"] for r in sample])
-    queries = np.stack([np.frombuffer(r["vector"], np.float64) for r in sample])
+    large = codes.groupBy("code").agg(F.count("*").alias("all")).where(F.col("all") > BLOCK)
+    rows = codes.select("id", "code").join(large, "code").join(groups, F.col("id") == F.col("node"), "left")
+    rows = rows.select("id", "code", "all", F.coalesce("component", "id").alias("component"))
+    sizes = rows.groupBy("code", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("code").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("most"))
+    rows = rows.join(main, "code").where("all > most").withColumns(
+        {"wide": F.ceil(2 * F.col("all") / BLOCK).cast("int"), "high": F.ceil(2 * (F.col("all") - F.col("most")) / BLOCK).cast("int")}
+    )
+    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    everyone = rows.select("id", "code", place("wide").alias("i"), F.explode(F.sequence(F.lit(0), F.col("high") - 1)).alias("j"))
+    outside = rows.where("component != main").select(
+        "id", "code", F.explode(F.sequence(F.lit(0), F.col("wide") - 1)).alias("i"), place("high").alias("j")
+    )
+    return everyone.union(outside).select("id", F.xxhash64("code", "i", "j").alias("block"))
+
+
+def _audit(rows: DataFrame, sample: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b, missed) of the sampled vectors b to all others.
+
+    ``rows`` and ``sample`` have the columns id, vector and group.  For each sampled
+    vector and task there is one link inside its group, if any, and one to every
+    foreign group and batch, which is enough to mend the graph.
+    """
+    taken = sample.collect()
+    ids, group = np.array([r["id"] for r in taken], np.int64), np.array([r["group"] for r in taken], np.int64)
+    queries = np.stack([np.frombuffer(r["vector"], np.float64) for r in taken]) if taken else None
 
     def run(batches):
-        for batch in batches:
-            if batch.num_rows:
+        inside = np.zeros(len(ids), bool)
+        for whole in batches:
+            for lo in range(0, whole.num_rows if len(ids) else 0, 512):
+                batch = whole.slice(lo, 512)
                 other, home = batch["id"].to_numpy(), batch["group"].to_numpy()
-                found = (_unit(batch["vector"]) @ queries.T >= threshold) & (home[:, None] != group)
-                row, q = np.nonzero(found)
-                _, one = np.unique(np.stack([home[row], q]), axis=1, return_index=True)
-                yield pa.RecordBatch.from_pydict({"a": other[row[one]], "b": ids[q[one]]})
+                near = _unit(batch["vector"]) @ queries.T >= threshold
+                foreign = home[:, None] != group
+                inside |= (near & ~foreign & (other[:, None] != ids)).any(0)
+                row, q = np.nonzero(near & foreign)
+                if len(row):
+                    _, one = np.unique(np.stack([home[row], q]), axis=1, return_index=True)
+                    yield pa.RecordBatch.from_pydict({"a": other[row[one]], "b": ids[q[one]], "missed": np.ones(len(one), bool)})
+        yield pa.RecordBatch.from_pydict({"a": ids[inside], "b": ids[inside], "missed": np.zeros(inside.sum(), bool)})
 
-    return map_arrow(rows, run, "a long, b long")
+    return map_arrow(rows, run, "a long, b long, missed boolean")
 
 
 def _count_links(data: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
@@ -158,6 +220,59 @@ def _count_links(data: DataFrame, groups: DataFrame, threshold: float) -> DataFr
     return map_blocks(rows, "block", count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
 
 
+def _linked_groups(data: DataFrame, size: int, threshold: float, seed: int, scratch: Scratch) -> DataFrame:
+    """Component of every linked vector: ``node``, ``component``."""
+    mean = _mean(data, size)
+    bits = max(0, int(np.ceil(np.log2(size / LEAF))))
+    tables = tables_needed(bits, threshold, mean)
+    samples = int(np.ceil(size / AUDIT))
+    known = links = None
+    turn = sampled = 0
+    while True:
+        codes = _codes(data, bits, tables, mean, seed + turn)
+        found = scratch.keep(_compare(bounded_blocks(codes, "code", "id", BLOCK), NEIGHBOURS, threshold))
+        new = found.where("id != link").select(F.col("id").alias("a"), F.col("link").alias("b"))
+        links = new if links is None else links.union(new)
+        crossing = scratch.keep(_crossing(codes, connected_components(links, scratch)))
+        if not crossing.isEmpty():
+            met = scratch.keep(_compare(crossing.join(data, "id"), NEIGHBOURS, threshold))
+            links = links.union(met.where("id != link").select("id", "link"))
+            found = found.union(met)
+        found = found if known is None else found.union(known)
+        near = scratch.keep(
+            found.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+            .select("id", F.slice(F.sort_array("near", asc=False), 1, NEIGHBOURS).alias("near"))
+        )
+        pairs = near.select(F.col("id").alias("centre"), F.explode("near.id").alias("id"))
+        pairs = pairs.union(pairs.select("id", "centre")).union(near.select("id", "id")).distinct()
+        around = bounded_blocks(pairs, "centre", "id", BLOCK).select("id", "block").join(data, "id")
+        better = scratch.keep(_compare(around, NEIGHBOURS, threshold))
+        known = near.select("id", "near", F.col("id").alias("link")).union(better)
+        links = links.union(better.where("id != link").select("id", "link"))
+        groups = connected_components(links, scratch)
+
+        rows = data.join(groups, data.id == groups.node, "left")
+        rows = scratch.keep(rows.select("id", "vector", F.coalesce("component", "id").alias("group")))
+        linked = clean = 0
+        while True:
+            sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(samples)) == sampled)
+            seen = scratch.keep(_audit(rows, sample, threshold))
+            sampled += 1
+            missed = seen.where("missed").select("a", "b")
+            if not missed.isEmpty():
+                links = links.union(missed)
+                break
+            linked, clean = linked + seen.select("b").distinct().count(), clean + 1
+            if linked >= ENOUGH or sampled == samples:
+                return groups
+            if clean == SAMPLES:
+                warnings.warn(f"only {linked} of about {clean * AUDIT} sampled vectors have links: none is missed, but that is too few to confirm 99 %")
+                return groups
+        if sampled == samples:
+            return connected_components(links, scratch)
+        turn += 1
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9, seed: int = 11
 ) -> DataFrame:
@@ -171,31 +286,11 @@ def near_duplicate_vectors(
     """
     scratch = Scratch(vectors.sparkSession, "near-vectors")
     data = scratch.keep(_usable(vectors, id_col, vector_col))
-    size, dim = data.agg(F.count("*"), F.first(F.length("vector") / 8)).first()
+    size = data.count()
     groups = vectors.sparkSession.createDataFrame([], "node long, component long")
     counts = vectors.sparkSession.createDataFrame([], "id long, n_links long")
     if size:
-        bits = max(0, int(np.ceil(np.log2(size / LEAF))))
-        seeded = bounded_blocks(_codes(data, bits, int(dim), seed), "code", "id", BLOCK)
-        found = scratch.keep(_compare(seeded, NEIGHBOURS, threshold))
-        links = found.where("id != link").select(F.col("id").alias("a"), F.col("link").alias("b"))
-        for _ in range(ROUNDS):
-            near = scratch.keep(
-                found.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-                .select("id", F.slice(F.sort_array("near", asc=False), 1, NEIGHBOURS).alias("near"))
-            )
-            pairs = near.select(F.col("id").alias("centre"), F.explode("near.id").alias("id"))
-            pairs = pairs.union(pairs.select("id", "centre")).union(near.select("id", "id")).distinct()
-            around = bounded_blocks(pairs, "centre", "id", BLOCK).select("id", "block").join(data, "id")
-            better = scratch.keep(_compare(around, NEIGHBOURS, threshold))
-            links = links.union(better.where("id != link").select("id", "link"))
-            groups = connected_components(links, scratch)
-            missed = scratch.keep(_missed(data, groups, threshold))
-            if missed.isEmpty():
-                break
-            links = links.union(missed)
-            groups = connected_components(links, scratch)
-            found = near.select("id", "near", F.col("id").alias("link")).union(better)
+        groups = _linked_groups(data, size, threshold, seed, scratch)
         counts = _count_links(data, groups, threshold)
 
     ids = vectors.select(F.col(id_col).cast("long").alias("id"))
