@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from progression.llm import language, minhash_dedup, mixing, packing, quality_rules
 from progression.llm.scratch import Scratch
 
-#: A text that scores less resembles none of the corpus's languages.
-LEAST_LANGUAGE_SCORE = 0.2
-
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that break no quality rule."""
@@ -23,9 +20,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents written in a language of the corpus."""
-    model = language.train(docs, order=F.xxhash64("doc_id"))
-    said = language.identify(docs, model)
-    rejected = said.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
+    model = language.train(docs, order=F.xxhash64("doc_id"), familiarity=True)
+    rejected = language.identify(docs, model).where(F.col("lang_pred") == language.UNKNOWN)
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -5,12 +5,15 @@ that they contain, divided by the root of both set sizes.  A few landmark texts
 span the kernel's space (Nyström), where ridge regression learns one language
 against the rest.  All of that folds into one weight per run and language, so a
 batch of texts is scored by a single matrix product.
+
+Those scores only compare the known languages.  Whether a text is in any of them is
+judged by how frequent its runs of three characters are in the predicted language.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +40,18 @@ def runs(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Weights per known run and language; ``index`` maps run codes to rows (0: unknown)."""
+    """Weights per known run and language; ``index`` maps run codes to rows (0: unknown).
+
+    ``usual`` has the log frequency of each row's run in each language, and
+    ``least_usual`` the mean below which a text is in none of them.
+    """
 
     languages: list[str]
     codes: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    usual: np.ndarray | None = None
+    least_usual: np.ndarray | None = None
 
     def index(self) -> np.ndarray:
         out = np.zeros(_RUNS, np.int32)
@@ -59,6 +68,36 @@ def _presence(texts: list[str], index: np.ndarray, width: int) -> np.ndarray:
     return out / np.sqrt(np.maximum(out.sum(1, keepdims=True), 1))
 
 
+def _usual(text: str, index: np.ndarray) -> np.ndarray:
+    """Rows of the text's runs of three characters, with repeats."""
+    codes = runs(text)
+    return index[codes[: len(codes) // 3 - 1]]
+
+
+def with_familiarity(model: LanguageModel, texts: list[str], languages: list[str]) -> LanguageModel:
+    """``model`` with run frequencies from every second text of a language and cutoffs from the others.
+
+    A cutoff lies halfway between the held-out texts of the language and those of the
+    other languages, which stand for unlearned ones, but at least 99 % of its own stay.
+    """
+    if not model.languages:
+        return model
+    index, width = model.index(), len(model.codes) + 1
+    label = np.array(languages)
+    own = [np.flatnonzero(label == name) for name in model.languages]
+    counts = np.stack([sum((np.bincount(_usual(texts[i], index), minlength=width) for i in at[::2]), np.zeros(width)) for at in own], 1)
+    counts[0] = 0  # stands for very many runs, each of them rare
+    usual = np.log((counts + 0.5) / (counts.sum(0) + 0.5 * width))
+    held = [np.array([usual[_usual(texts[i], index)].mean(0) for i in at[1::2]]).reshape(-1, len(own)) for at in own]
+    least = np.full(len(own), -np.inf)
+    for k, mine in enumerate(held):
+        if len(mine):
+            others = np.concatenate([h[:, k] for j, h in enumerate(held) if j != k] or [[]])
+            foreign = np.median(others) if len(others) else usual[0, k]
+            least[k] = min((np.median(mine[:, k]) + foreign) / 2, np.quantile(mine[:, k], 0.01, method="lower"))
+    return replace(model, usual=usual.astype(np.float32), least_usual=least)
+
+
 def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: float = 1e-2, seed: int = 5) -> LanguageModel:
     """Kernel ridge regression, one language against the rest, on labelled texts."""
     names = sorted(set(languages))
@@ -84,12 +123,14 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: flo
 
 
 def train(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", order: Column | None = None, per_language: int = 400
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", order: Column | None = None, per_language: int = 400,
+    familiarity: bool = False,
 ) -> LanguageModel:
     """Fit a model to at most ``per_language`` labelled texts of each language.
 
     Rows without text or label teach nothing.  ``order`` picks the texts (smallest
-    first; a hash of an id makes them random but repeatable).
+    first; a hash of an id makes them random but repeatable).  With ``familiarity``,
+    :func:`identify` can tell texts in none of the languages.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), (F.xxhash64(text_col) if order is None else order).alias("o"))
     rows = rows.where("text is not null and lang is not null").where(F.col("text").rlike(r"\p{L}"))
@@ -98,14 +139,17 @@ def train(
     first = Window.partitionBy("lang").orderBy("o")
     chosen = rows.select("lang", "o").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language)
     rows = rows.join(F.broadcast(chosen), ["lang", "o"]).dropDuplicates(["lang", "o"]).orderBy("lang", "n").collect()
-    return fit([r["text"] for r in rows], [r["lang"] for r in rows])
+    texts, languages = [r["text"] for r in rows], [r["lang"] for r in rows]
+    model = fit(texts, languages)
+    return with_familiarity(model, texts, languages) if familiarity else model
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``lang_pred`` and ``score`` (0 to 1) for every row, from its whole text.
 
     A null text, or one without a letter, is ``und`` with score 0; so is every text
-    when the model knows no language.
+    when the model knows no language.  If the model has learned familiarity, so is a
+    text in none of its languages.
     """
 
     def run(batches):
@@ -121,6 +165,11 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
                     value = x @ model.weights + model.bias
                     lang[some] = np.array(model.languages, object)[value.argmax(1)]
                     score[some] = np.clip(value.max(1), 0, 1)
+                    if model.usual is not None:
+                        best = value.argmax(1)
+                        mean = np.array([model.usual[_usual(texts[i], index), k].mean() for i, k in zip(some, best)])
+                        strange = some[mean < model.least_usual[best]]
+                        lang[strange], score[strange] = UNKNOWN, 0
             yield pa.RecordBatch.from_pydict({"id": batch["id"], "lang_pred": pa.array(lang, pa.string()), "score": score})
 
     kind = docs.schema[id_col].dataType.simpleString()
