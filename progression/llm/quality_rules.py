@@ -12,14 +12,36 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Frequent function words of English, Spanish, French and German.
+#: Frequent function words of languages in Latin script, a line or more for each.
 STOP_WORDS = (
     "the of and to in a is that for it as was on be with by at or are from this not "
     "de la que el en y los se del las un por con no una su para es al lo como más "
     "le et les des du est dans qui par pour au sur pas plus ne ce il "
-    "der die und den von zu das mit sich auf für ist im dem nicht ein eine als auch"
+    "der die und den von zu das mit sich auf für ist im dem nicht ein eine als auch "
+    "di che è per non il sono della con gli "  # Italian
+    "o do da em um uma não os com mais "  # Portuguese
+    "het een van en niet zijn op te voor met "  # Dutch and Afrikaans
+    "och att det som på är av för den inte ikke og jeg til har "  # Swedish, Danish, Norwegian
+    "ja on ei että se oli hän mutta kun ning oma aga "  # Finnish, Estonian
+    "w z i na się nie jest że był była po przy "  # Polish
+    "je v se že si by ale jako jsem sa som pri "  # Czech, Slovak
+    "u da su za nije ili kao bio in ki ne pa "  # Croatian, Bosnian, Slovenian
+    "az és hogy nem egy volt meg csak "  # Hungarian
+    "și în cu nu este care din pe mai "  # Romanian
+    "ve bir bu için ile çok daha ama gibi və "  # Turkish, Azerbaijani
+    "yang dan di itu dengan untuk tidak ini dari ang ng sa mga "  # Indonesian, Malay, Tagalog
+    "và của là có không được một trong cho những "  # Vietnamese
+    "ir kad su iš tai un ar no kas bija "  # Lithuanian, Latvian
+    "i amb els és eta da ez bat dhe të në një "  # Catalan, Basque, Albanian
+    "ya wa na kwa ni katika agus an na ar yn y yr "  # Swahili, Irish, Welsh
+    "og að er sem li ta u"  # Icelandic, Maltese
 ).split()
 
+#: Letters of scripts that :data:`STOP_WORDS` does not cover, and of those written without gaps.
+#: Both start with a range, since looking up the script of every letter is slow.
+_OTHER_SCRIPT = r"[\x{370}-\x{10FFFF}&&[\p{L}&&[^\p{IsLatin}]]]+"
+_NO_GAPS = r"[\x{E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]+"
+
 _GAP = r"[\x20\x09-\x0D]+"
 
 
@@ -94,20 +116,31 @@ def measures(text: Column) -> Column:
             F.size(stops).cast("long").alias("n_stop_words"),
             without("!+").cast("long").alias("n_exclamations"),
             without(r"\p{Lu}+").cast("long").alias("n_capitals"),
+            without(_OTHER_SCRIPT).cast("long").alias("n_other_script"),
+            without(_NO_GAPS).cast("long").alias("n_no_gaps"),
         )
 
     return let(F.array_remove(F.split(text, _GAP, -1), ""), counted)
 
 
+def running_words(m: Column) -> Column:
+    """Words of a text, with two letters as one word in scripts written without gaps."""
+    return m["n_words"] + F.floor(m["n_no_gaps"] / 2)
+
+
 def ratios(m: Column) -> dict[str, Column]:
-    """The ratios that rules refer to; 0 where the text has no words."""
+    """The ratios that rules refer to; 0 where the text has no words.
+
+    The share of stop words is null, and so breaks no rule, where most letters
+    belong to a script that the list does not cover.
+    """
     per = lambda a, b: F.coalesce(F.try_divide(m[a], m[b]), F.lit(0.0))
     return {
-        "mean_word_chars": per("word_chars", "n_words"),
+        "mean_word_chars": F.coalesce(F.try_divide(m["word_chars"], running_words(m)), F.lit(0.0)),
         "symbols_per_word": per("n_symbols", "n_words"),
         "exclamations_per_word": per("n_exclamations", "n_words"),
         "capital_share": per("n_capitals", "word_chars"),
-        "stop_word_share": per("n_stop_words", "n_words"),
+        "stop_word_share": F.when(2 * m["n_other_script"] <= m["word_chars"], per("n_stop_words", "n_words")),
         "dup_line_share": per("n_dup_lines", "n_lines"),
     }
 
@@ -143,7 +176,7 @@ def assess(
     """
 
     def verdict(m: Column) -> Column:
-        failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])
+        failed = (running_words(m) < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])
         broken = broken_rules(m, rules)
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
         return F.struct(
