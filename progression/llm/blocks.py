@@ -18,6 +18,26 @@ def map_arrow(df: DataFrame, run: Callable, schema) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
+def sum_matrices(df: DataFrame, width: int, part: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """Sum of the matrices ``part(batch)``, ``width`` columns each, over all batches of ``df``.
+
+    Each task adds up its own and Spark adds the tasks, so only one matrix reaches
+    the driver.  Without rows it has none.
+    """
+
+    def run(batches):
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                total = part(batch) if total is None else total + part(batch)
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"i": pa.array(range(len(total)), pa.int32()), "row": pa.array(total.tolist(), pa.list_(pa.float64()))})
+
+    parts = map_arrow(df, run, "i int, row array<double>")
+    sums = parts.groupBy("i").agg(F.array(*[F.sum(F.col("row")[j]) for j in range(width)]).alias("row"))
+    return np.array([r["row"] for r in sorted(sums.collect(), key=lambda r: r["i"])]).reshape(-1, width)
+
+
 def whole_blocks(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of complete blocks from batches sorted by ``key``, with each block's bounds."""
     held = None

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from progression.llm import (
+    class_model,
     embedding_dedup,
     language,
     licences,
@@ -16,6 +17,7 @@ from progression.llm import (
     quality_rules,
     token_edits,
     warc,
+    whitening,
 )
 from progression.operators.stage import new_run_dir
 
@@ -98,3 +100,44 @@ def redacted_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence families that every document names."""
     return licences.scan(table(spark, data_dir, "documents"), licences.train(spark))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on up to 16 whitened principal components, one row per component.
+
+    Entries become whole numbers (steps of 1/64, from one million on), so that sums and
+    ``deviation``, the squared distance from the mean times n², are exact; one that
+    does not fit a long is null.
+    """
+    rows = table(spark, data_dir, "embeddings").where(whitening.usable(F.col("embedding")) & (F.size("embedding") > 0))
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")).cast("long") + 1_000_000)
+    rows = rows.select("vec_id", steps.alias("x"))
+    model = whitening.fit(rows, "x")
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    sums = F.array(*[F.lit(int(s)) for s in model.sums])
+    off = F.transform("x", lambda x, i: F.try_subtract(F.try_multiply(x, F.lit(model.size)), F.get(sums, i).cast("long")))
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda a, d: F.try_add(a, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    rows = whitening.whiten(rows.withColumn("deviation", deviation), model, "x")
+    rows = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.size).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a fifth of them is held out of the training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    docs = table(spark, data_dir, "documents")
+    model = class_model.train(docs.where(~held_out))
+    scored = class_model.score(docs, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"
+    )
