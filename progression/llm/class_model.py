@@ -19,6 +19,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +30,11 @@ from progression.llm.scratch import Scratch
 SHARE = 100_000
 CLASSES = 128
 #: Exchange passes at most; half the words may move in each.
-PASSES = 12
+PASSES = 6
 #: Token that ends every text; words are never empty.
 END = b""
 #: Most distinct words that a task counts, and tokens that it holds, at once.
-HELD, TOKENS = 200_000, 1 << 21
+HELD, TOKENS = 200_000, 1 << 19
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -203,21 +204,39 @@ def _place_others(texts: DataFrame, index: dict[bytes, int], classes: np.ndarray
 
     def place(batches):
         after, once = np.zeros((width, width)), np.zeros(width)
+        held, left, right = [], np.zeros((0, width)), np.zeros((0, width))
+
+        def placed(upto: int) -> pa.RecordBatch:
+            n = left[:upto].sum(1)
+            to = best_classes(left[:upto], right[:upto], follows, np.zeros(upto, np.int64))
+            np.add.at(after.T, to, left[:upto])
+            once[:] += left[:upto][n == 1].sum(0)
+            return pa.RecordBatch.from_pydict({"word": pa.array(held[:upto], pa.binary()), "n": n.astype(np.int64), "class": to.astype(np.int32), "before": pa.nulls(upto, pa.int32())})
+
         for whole in batches:
-            for lo in range(0, whole.num_rows, 4096):
-                batch = whole.slice(lo, 4096)
-                left, right = (_by_class(batch["near"], side, width) for side in (np.arange(width * width) // width, np.arange(width * width) % width))
-                to = best_classes(left, right, follows, np.zeros(len(left), np.int64))
-                n = left.sum(1)
-                np.add.at(after.T, to, left)
-                once += left[n == 1].sum(0)
-                yield pa.RecordBatch.from_pydict({"word": batch["word"], "n": n.astype(np.int64), "class": to.astype(np.int32), "before": pa.nulls(len(n), pa.int32())})
+            for lo in range(0, whole.num_rows, 8192):
+                batch = whole.slice(lo, 8192)
+                # The last word of a batch may go on in the next: its sums are carried over.
+                runs = pc.run_end_encode(batch["word"])
+                words, ends = runs.values.to_pylist(), runs.run_ends.to_numpy()
+                same = bool(held) and held[-1] == words[0]
+                row = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0)) + len(held) - same
+                held += words[same:]
+                code, n = batch["code"].to_numpy(), batch["n"].to_numpy()
+                new = [np.bincount(row * width + side, n, len(held) * width).reshape(-1, width) for side in (code // width, code % width)]
+                new[0][: len(left)] += left
+                new[1][: len(right)] += right
+                left, right = new
+                if len(held) > 1:
+                    yield placed(len(held) - 1)
+                    held, left, right = held[-1:], left[-1:], right[-1:]
+        if held:
+            yield placed(1)
         after[:, 0] = once
         a, b = np.nonzero(after)
         yield pa.RecordBatch.from_pydict({"word": pa.nulls(len(a), pa.binary()), "n": after[a, b].astype(np.int64), "class": b.astype(np.int32), "before": a.astype(np.int32)})
 
-    near = map_arrow(texts, contexts, "word binary, code int, n long").repartition("word").groupBy("word", "code").agg(F.sum("n").alias("n"))
-    near = near.groupBy("word").agg(F.collect_list(F.struct(F.col("code").alias("other"), "n")).alias("near"))
+    near = map_arrow(texts, contexts, "word binary, code int, n long").repartition("word").sortWithinPartitions("word")
     return map_arrow(near, place, "word binary, n long, class int, before int")
 
 
@@ -276,7 +295,7 @@ def score(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text_col:
     end = classes[index.get(END, 0)]
 
     def run(batches):
-        for batch in batches:
+        for batch in (whole.slice(lo, 512) for whole in batches for lo in range(0, whole.num_rows, 512)):
             out: dict[str, list] = {"n_tokens": [], "n_known": [], "base_score": [], "score": [], "others": []}
             for text in batch["text"]:
                 words = tokens(text.as_py())
