@@ -270,12 +270,12 @@ def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return arch.archive_inventory(read_archives(spark, data_dir))
 
 
-def archive_level_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.archive_level_rows(read_archives(spark, data_dir))
+def archive_level_rows(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    return ingest.archive_level_rows(read_archives(spark, data_dir), _store(spark, "archive_levels", run_dir))
 
 
-def archive_usage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.archive_usage_rows(read_archives(spark, data_dir))
+def archive_usage_rows(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    return ingest.archive_usage_rows(read_archives(spark, data_dir), _store(spark, "archive_usage", run_dir))
 
 
 def ingest_export_archives(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -291,8 +291,7 @@ def daily_archive_loads(spark: SparkSession, data_dir: str, run_dir: str | None
 
 
 def archive_observations(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    store = _store(spark, "archive_observations", run_dir)
-    return store.ensure("observations", lambda: ingest.archive_observations(read_archives(spark, data_dir)))
+    return ingest.archive_observations(read_archives(spark, data_dir), _store(spark, "archive_observations", run_dir))
 
 
 # ----- audits -----

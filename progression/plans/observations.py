@@ -1,10 +1,9 @@
 """Observations: every played match aligned with the next level snapshot.
 
-Pipeline (one shuffle on the series key for the whole alignment):
+Pipeline (one shuffle of each table for the whole alignment):
 
 1. type both tables; keep played usage (duration above 0) with a known date,
-   and collapse exact repeats with a map-side partial aggregate (repeats would
-   be removed by the final de-duplication anyway);
+   without exact repeats (the final de-duplication would remove them anyway);
 2. densify: every played match gets a row for every known formation (the
    distinct formation labels of the snapshot table), 0 minutes where unused;
 3. forward as-of join on (team, formation): the snapshot(s) on the earliest
@@ -12,9 +11,8 @@ Pipeline (one shuffle on the series key for the whole alignment):
    extraction runs before the matches of that day;
 4. ``previous_level``: the level of the preceding observation of the series.
 
-Steps 2 (removing placeholders shadowed by real rows), 3 and 4 run as windows
-over one hash partitioning on (team, formation) and one sort order, so the
-whole alignment costs one exchange and one sort.
+Both tables are shuffled once, by team; matches are widened after that, and steps 3
+and 4 run as windows over one sort order.
 """
 
 from __future__ import annotations
@@ -111,56 +109,50 @@ def observations(levels: DataFrame, usage: DataFrame, domain: DataFrame | None =
     return observations_typed(typed_levels(levels), typed_usage(usage), dom)
 
 
+def widened_matches(played: DataFrame, domain: DataFrame) -> DataFrame:
+    """Every match with its distinct periods in known formations, and 0 minutes in each of the others.
+
+    The result stays partitioned by team: rows are shuffled as they come and widened after that.
+    """
+    periods = played.repartition(TEAM).groupBy(*MATCH_KEYS).agg(F.collect_set(F.struct(FORMATION, DURATION)).alias("_periods"))
+    items = domain.agg(F.collect_list(FORMATION).alias("_items"))
+    used = F.filter("_periods", lambda p: F.array_contains("_items", p[FORMATION]))
+    unused = F.array_except("_items", F.transform("_periods", lambda p: p[FORMATION]))
+    none = F.transform(unused, lambda f: F.struct(f.alias(FORMATION), F.lit(0).cast(played.schema[DURATION].dataType).alias(DURATION)))
+    return periods.crossJoin(items).select(*MATCH_KEYS, F.inline(F.concat(used, none)))
+
+
 def observations_typed(snaps: DataFrame, played: DataFrame, domain: DataFrame) -> DataFrame:
     """Observations from typed snapshots (team, formation_date, formation, level)
     and typed played usage (team, match, match_date, formation, duration > 0).
 
-    Densified usage rows and snapshot dates (their distinct levels gathered
-    into a sorted array by a map-side partial aggregate) are unioned and hash
-    partitioned once on (team, formation), then sorted once, newest first.
-    Within that single sort order one window pass hands every usage row the
-    nearest later snapshot (a running ``last``) and spots placeholders shadowed
-    by a real row of the same match (real rows sort just before them); after
-    dropping unmatched and shadowed rows a second window over the same order,
-    which needs no new sort, reads the previous observation's level with
-    ``lead`` (the order is descending).  Snapshot ties then explode in level
+    Both tables are shuffled once, by team and before any match is widened: usage as
+    it is, snapshots reduced to one row per team that holds its distinct ones, so a
+    placeholder team with very many of them shrinks before the exchange.  Everything
+    after that stays within those partitions.  Each match gets its formations, and one
+    window in descending order hands every row the nearest later snapshot (a running
+    ``last``).  A second window over the same order, which needs no new sort, reads the
+    previous observation's level with ``lead``.  Snapshot ties then explode in level
     order, each tie's previous level being the tie before it.
     """
     usable = snaps.where(F.col(SNAP_DATE).isNotNull() & F.col(LEVEL).isNotNull())
-    ties = usable.groupBy(*SERIES, SNAP_DATE).agg(F.array_sort(F.collect_set(LEVEL)).alias("_ties"))
-    distinct_played = played.where(F.col(MATCH_DATE).isNotNull()).select(
-        TEAM, MATCH, MATCH_DATE, FORMATION, DURATION
-    ).distinct()
-    dens = densify(distinct_played, MATCH_KEYS, FORMATION, DURATION, domain)
-    left = dens.withColumns({"_t": F.col(MATCH_DATE), "_k": F.lit(1)})
+    by_team = usable.groupBy(TEAM).agg(F.collect_set(F.struct(FORMATION, SNAP_DATE, LEVEL)).alias("_snaps"))
+    ties = by_team.select(TEAM, F.inline("_snaps")).groupBy(*SERIES, SNAP_DATE).agg(F.array_sort(F.collect_set(LEVEL)).alias("_ties"))
+    left = widened_matches(played.where(F.col(MATCH_DATE).isNotNull()), domain).withColumns({"_t": F.col(MATCH_DATE), "_k": F.lit(1)})
     right = ties.withColumns({"_t": F.col(SNAP_DATE), "_k": F.lit(0)})
-    u = left.unionByName(right, allowMissingColumns=True).repartition(*SERIES)
+    u = left.unionByName(right, allowMissingColumns=True)
 
     # Newest first; at equal dates usage rows come before snapshots (a snapshot
-    # on the match day is taken before the match), and within one match real
-    # rows come before its placeholder.  The reverse of the series order.
+    # on the match day is taken before the match).  The reverse of the series order.
     w = Window.partitionBy(*SERIES).orderBy(
-        F.col("_t").desc(),
-        F.col("_k").desc(),
-        F.col(MATCH).desc_nulls_last(),
-        F.col("_real").desc_nulls_last(),
-        F.col(DURATION).desc(),
+        F.col("_t").desc(), F.col("_k").desc(), F.col(MATCH).desc_nulls_last(), F.col(DURATION).desc()
     )
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nearest = F.last(
         F.when(F.col("_k") == 0, F.struct(F.col(SNAP_DATE).alias("t"), F.col("_ties").alias("ties"))),
         ignorenulls=True,
     ).over(running)
-    shadowed = (
-        ~F.col("_real")
-        & (F.lag("_k").over(w) == 1)
-        & F.lag("_real").over(w)
-        & (F.lag("_t").over(w) == F.col("_t"))
-        & F.lag(MATCH).over(w).eqNullSafe(F.col(MATCH))
-    )
-    matched = u.withColumns({"_m": nearest, "_sh": F.coalesce(shadowed, F.lit(False))}).where(
-        (F.col("_k") == 1) & F.col("_m").isNotNull() & ~F.col("_sh")
-    )
+    matched = u.withColumn("_m", nearest).where((F.col("_k") == 1) & F.col("_m").isNotNull())
     with_prev = matched.withColumn("_prev", F.lead(F.element_at("_m.ties", -1)).over(w))
     exploded = with_prev.select(
         TEAM, MATCH, MATCH_DATE, FORMATION, DURATION,

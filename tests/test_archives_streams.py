@@ -233,3 +233,27 @@ def test_stream_reads_a_folder_table_by_its_address(spark, sf_small, scratch):
     address = run_latest_level_stream(spark, f"file://{scratch}", new_run_dir(spark, "address"), max_files=1).toPandas()
     assert len(plain) > 0
     assert diff(plain, address) == ""
+
+
+def test_reading_archives_writes_their_quarantine(spark, archives):
+    bad_levels = {(i, "levels", 4, "aa,2022-01-11,4-4-2") for i in (1, 2, 4)}
+    bad_usage = {(i, "usage", 4, "aa,m3,2022-01-08,4-4-2,45,extra") for i in (1, 4)}
+    # The first takes every readable archive; observations leave repeated downloads out.
+    for read, rows, want in (
+        (ingest.archive_level_rows, 9, bad_levels),
+        (ingest.archive_usage_rows, 4, bad_usage),
+        (ingest.archive_observations, 0, {r for r in bad_levels | bad_usage if r[0] != 4}),
+    ):
+        store = StageStore(spark, new_run_dir(spark, "test-quarantine"))
+        assert read(archives, store).count() == rows
+        sound = store.read("quarantine").where("line_no > 0")
+        assert {tuple(r) for r in sound.collect()} == want
+
+
+def test_undated_archives_are_loaded_last(spark, archives):
+    undated = archives.withColumn("exported_at", F.when(F.col("archive_id") != 1, F.col("exported_at")))
+    got = ingest.daily_archive_loads(undated, StageStore(spark, new_run_dir(spark, "test-undated"))).collect()
+    last = next(r for r in got if r.run_date is None)
+    # The same bytes came on a dated day before.
+    assert (last.archives, last.repeated, last.level_rows) == (1, 1, 0)
+    assert last.level_total == max(r.level_total for r in got) == sum(r.level_rows for r in got)

@@ -145,3 +145,23 @@ def test_densify_over_more_than_ten_thousand_labels(spark):
     got = ob.densified_usage(labels, usage)
     assert got.count() == 10_500
     assert [r.formation for r in got.where("duration > 0").collect()] == ["f7"]
+
+
+def test_each_table_is_shuffled_once(spark, odd_dir):
+    levels, usage = spark.read.parquet(f"{odd_dir}/formation_levels.parquet"), spark.read.parquet(f"{odd_dir}/formation_use_periods.parquet")
+    domain = spark.createDataFrame([("4-4-2",), ("3-5-2",)], "formation string")
+    plan = ob.observations(levels, usage, domain)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_partitions_of_both_tables_meet_however_many_there_are(spark, sf_small):
+    levels, usage = spark.read.parquet(f"{sf_small}/formation_levels.parquet"), spark.read.parquet(f"{sf_small}/formation_use_periods.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    try:
+        for n in ("1", "97"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            found.append(ob.observations(levels, usage).toPandas())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert diff(*found) == ""
