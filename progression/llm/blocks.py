@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 from progression.session import ship_package
 
 
+#: Rows go to Python in batches of about this size, so that long texts and sets fit an executor.
+BATCH_BYTES = 8 << 20
+
+
 def map_arrow(df: DataFrame, run: Callable, schema) -> DataFrame:
-    """``df.mapInArrow`` for functions of this package, which executors may not have installed."""
+    """``df.mapInArrow`` for functions of this package, which executors may not have installed.
+
+    Lowers the session's limit on the bytes of a batch.
+    """
     ship_package(df.sparkSession)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return df.mapInArrow(run, schema)
 
 

@@ -8,7 +8,8 @@ from html import unescape
 
 #: Elements whose content is never text of the page.
 _RAW = r"script|style|noscript|template|svg|iframe|textarea|title|select|button|canvas|object"
-_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
+#: A quote opens a value only after an equals sign; elsewhere it is a stray character.
+_ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 _PART = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<({_RAW})\b{_ATTRIBUTES}(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))|<[!?][^>]*>"""
     rf"""|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>|([^<]+|<)""",

@@ -1,5 +1,7 @@
 """Near-duplicate vectors by cosine, found on a refined neighbour graph (NN-descent).
 
+Equal vectors count as one until the end, however many there are.
+
 1. Random hyperplanes through the mean put vectors into small blocks several times
    over, the more often the larger the table; the nearest others in those blocks
    start each vector's neighbour list.  Where a block had to be split, its members
@@ -195,7 +197,7 @@ def _audit(rows: DataFrame, sample: DataFrame, threshold: float) -> DataFrame:
 
 
 def _count_links(data: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Exact number of links of every grouped vector: all of a group's blocks meet in pairs."""
+    """Exact number of links of every grouped vector, its own copies included: all of a group's blocks meet in pairs."""
     wide = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("wide"))
     rows = groups.join(wide, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("wide")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("wide") - 1)))
@@ -204,17 +206,18 @@ def _count_links(data: DataFrame, groups: DataFrame, threshold: float) -> DataFr
 
     def count(table: pa.Table, bounds: np.ndarray) -> dict:
         ids, part, own, x = table["id"].to_numpy(), table["part"].to_numpy(), table["own"].to_pylist(), _unit(table["vector"])
+        copies = table["copies"].to_numpy()
         n = np.zeros(len(ids), np.int64)
         for lo, hi in zip(bounds[:-1], bounds[1:]):
             if own[lo]:
                 linked = x[lo:hi] @ x[lo:hi].T >= threshold
-                np.fill_diagonal(linked, False)
-                n[lo:hi] = linked.sum(1)
+                np.fill_diagonal(linked, True)
+                n[lo:hi] = linked @ copies[lo:hi] - 1
             else:
                 one = lo + np.flatnonzero(part[lo:hi] == part[lo])
                 two = lo + np.flatnonzero(part[lo:hi] != part[lo])
                 linked = x[one] @ x[two].T >= threshold
-                n[one], n[two] = linked.sum(1), linked.sum(0)
+                n[one], n[two] = linked @ copies[two], copies[one] @ linked
         return {"id": ids, "n": n}
 
     return map_blocks(rows, "block", count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
@@ -285,7 +288,10 @@ def near_duplicate_vectors(
     usable vectors have the same length.  Other columns are ignored.
     """
     scratch = Scratch(vectors.sparkSession, "near-vectors")
-    data = scratch.keep(_usable(vectors, id_col, vector_col))
+    rows = scratch.keep(_usable(vectors, id_col, vector_col).withColumn("key", F.md5("vector")))
+    data = scratch.keep(
+        rows.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("vector").alias("vector"))
+    )
     size = data.count()
     groups = vectors.sparkSession.createDataFrame([], "node long, component long")
     counts = vectors.sparkSession.createDataFrame([], "id long, n_links long")
@@ -293,11 +299,14 @@ def near_duplicate_vectors(
         groups = _linked_groups(data, size, threshold, seed, scratch)
         counts = _count_links(data, groups, threshold)
 
+    classes = data.join(groups, data.id == groups.node, "left").join(counts, "id", "left").select(
+        "key", F.coalesce("component", "id").alias("component"), F.coalesce("n_links", F.col("copies") - 1).alias("n_links")
+    )
+    found = rows.select("id", "key").join(classes, "key").drop("key")
     ids = vectors.select(F.col(id_col).cast("long").alias("id"))
     least = F.coalesce("component", "id")
     return (
-        ids.join(groups, ids.id == groups.node, "left")
-        .join(counts, "id", "left")
+        ids.join(found, "id", "left")
         .select(
             F.col("id").alias(id_col),
             F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

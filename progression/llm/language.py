@@ -24,11 +24,15 @@ from progression.llm.blocks import map_arrow
 
 #: No language: the text is null or has no letter.
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_SIGN = re.compile(r"[^\W\d_]")  # letters, and signs such as one half
 _BITS = 7  # characters fold into 128 classes, so that runs index an array
 _RUNS = (1 << 3 * _BITS) + (1 << 2 * _BITS) + (1 << _BITS)
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in _SIGN.finditer(text))
+
+
 def runs(text: str) -> np.ndarray:
     """Codes of all runs of one to three lower-case characters, with repeats."""
     c = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
@@ -156,7 +160,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         index = model.index()
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
-            known = np.array([bool(model.languages and _LETTER.search(t)) for t in texts])
+            known = np.array([bool(model.languages and has_letter(t)) for t in texts])
             lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             for lo in range(0, len(texts), 256):
                 some = lo + np.flatnonzero(known[lo : lo + 256])

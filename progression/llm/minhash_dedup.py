@@ -33,8 +33,8 @@ BAND_ROWS = 6
 BANDS = REGISTERS // BAND_ROWS
 #: Bands handled together; most groups are complete after the first of these rounds.
 ROUNDS = ((0, 2), (2, 7), (7, BANDS))
-#: Most classes of one band key that are compared in one block.
-BLOCK = 1024
+#: Most classes of one band key, and bytes of their sets, that are compared in one block.
+BLOCK, BLOCK_BYTES = 1024, 4 << 20
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -91,7 +91,11 @@ def joined_by_links(sets: list[np.ndarray], sketches: np.ndarray, group: np.ndar
 
 
 def _binary_rows(column: pa.Array, dtype) -> list[np.ndarray]:
-    return [np.frombuffer(v, dtype) for v in column.to_pylist()]
+    """Rows as arrays that share the column's memory."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    _, ends, data = column.buffers()
+    at = np.frombuffer(ends, np.int32)[column.offset : column.offset + len(column) + 1].tolist()
+    return [np.frombuffer(data, dtype, (hi - lo) // np.dtype(dtype).itemsize, lo) if hi > lo else np.zeros(0, dtype) for lo, hi in zip(at[:-1], at[1:])]
 
 
 def _signatures(texts: DataFrame, width: int) -> DataFrame:
@@ -168,6 +172,7 @@ def near_duplicates(
     step = 2 * BAND_ROWS
     bands = classes.select(
         "rep",
+        F.greatest(F.lit(1.0 / BLOCK), F.col("n_shingles") * (8.0 / BLOCK_BYTES)).alias("fill"),
         F.explode(
             F.array(*[
                 F.struct(
@@ -178,8 +183,9 @@ def near_duplicates(
             ])
         ).alias("b"),
     ).where(F.col("b.registers") != F.lit(bytes(step)))
-    bands = bands.select("rep", "b.band", F.xxhash64("b.band", "b.registers").alias("key"))
-    shared = bands.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    # ``fill`` is the share of a block that a class takes, ``blocks`` what all of a key need.
+    bands = bands.select("rep", "fill", "b.band", F.xxhash64("b.band", "b.registers").alias("key"))
+    shared = bands.groupBy("key").agg(F.count("*").alias("members"), F.ceil(F.sum("fill")).alias("blocks")).where("members > 1")
     shared = scratch.keep(bands.join(shared, "key"))
 
     members = shared.select(F.col("rep").alias("id")).distinct()
@@ -192,7 +198,7 @@ def near_duplicates(
     def open_keys(rows: DataFrame) -> DataFrame:
         """Rows of keys whose members are not yet all connected, with their components."""
         rows = rows.join(groups, rows.rep == groups.node, "left").select(
-            "key", "members", F.col("rep").alias("id"), F.coalesce("component", "rep").alias("component")
+            "key", "fill", "blocks", F.col("rep").alias("id"), F.coalesce("component", "rep").alias("component")
         )
         split = rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
         return rows.join(split.select("key"), "key", "left_semi")
@@ -203,14 +209,14 @@ def near_duplicates(
 
     for first, last in ROUNDS:
         rows = open_keys(shared.where(F.col("band").between(first, last - 1)))
-        part = F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("members") / BLOCK))
+        part = F.pmod(F.xxhash64("id", "key"), F.col("blocks"))
         links, groups = meet(rows.select("id", "component", F.xxhash64("key", part).alias("block")))
 
-    rows = open_keys(shared.where(F.col("members") > BLOCK))
-    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    rows = open_keys(shared.where("blocks > 1"))
+    sizes = rows.groupBy("key", "component").agg(F.sum("fill").alias("n"))
     main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
     rows = rows.join(main, "key").withColumns(
-        {"wide": F.ceil(F.col("all") / BLOCK).cast("int"), "high": F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int")}
+        {"wide": F.ceil("all").cast("int"), "high": F.greatest(F.ceil(F.col("all") - F.col("most")), F.lit(1)).cast("int")}
     )
     place = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     everyone = rows.select(

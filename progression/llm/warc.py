@@ -5,8 +5,8 @@ extra field (``sl``, skip length).  A reader inflates just a record's header, an
 steps over the rest when a pushed-down predicate rejects it or payloads are not
 asked for.  Archives without that field are read too, by inflating every record.
 
-Each write task makes files under names of its own and the commit lists them, so
-files of repeated or lost tasks are never read.
+Each write task makes files under names of its own and each commit adds a list of
+them, so files of repeated or lost tasks are never read.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import datetime as dt
 import json
 import re
 import struct
+import time
 import uuid
 import zlib
 from dataclasses import dataclass
@@ -168,14 +169,18 @@ class WarcReader(DataSourceReader):
         store, root = fs.FileSystem.from_uri(self.path)
         if store.get_file_info(root).is_file:
             return [_File(root)]
-        listing = f"{root}/{_LISTING}"
-        if store.get_file_info(listing).is_file:
-            with store.open_input_file(listing) as f:
-                return [_File(f"{root}/{name}") for name in json.loads(f.read())]
-        found = store.get_file_info(fs.FileSelector(root))
-        return [_File(x.path) for x in found if x.is_file and x.base_name.endswith(".warc.gz")]
+        found = sorted((x for x in store.get_file_info(fs.FileSelector(root)) if x.is_file), key=lambda x: x.base_name)
+        listings = [x.path for x in found if x.base_name.startswith(_LISTING)]
+        names = [] if listings else [x.base_name for x in found if x.base_name.endswith(".warc.gz")]
+        for path in listings:
+            with store.open_input_file(path) as f:
+                commit = json.loads(f.read())
+            names = commit["files"] if commit["overwrite"] else names + commit["files"]
+        return [_File(f"{root}/{name}") for name in names] or [_File("")]  # Spark needs one, even without a file
 
     def read(self, partition):
+        if not partition.path:
+            return
         store, _ = fs.FileSystem.from_uri(self.path)
         names = [x.split()[0] for x in SCHEMA.split(", ")]
         kinds = pa.schema([(n, {"payload": pa.binary(), "payload_bytes": pa.int64()}.get(n, pa.string())) for n in names])
@@ -193,8 +198,8 @@ class WarcReader(DataSourceReader):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, overwrite: bool):
+        self.path, self.overwrite = path, overwrite
         self.date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(self, iterator):
@@ -218,8 +223,9 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages):
         store, root = fs.FileSystem.from_uri(self.path)
         store.create_dir(root, recursive=True)
-        with store.open_output_stream(f"{root}/{_LISTING}") as out:
-            out.write(json.dumps([n for m in messages if m for n in m.names]).encode())
+        # Names sort by time, so that an overwriting commit hides those before it.
+        with store.open_output_stream(f"{root}/{_LISTING}-{time.time_ns():020d}-{uuid.uuid4().hex}") as out:
+            out.write(json.dumps({"overwrite": self.overwrite, "files": [n for m in messages if m for n in m.names]}).encode())
 
 
 class WarcSource(DataSource):
@@ -236,7 +242,7 @@ class WarcSource(DataSource):
         return WarcReader(self.options["path"], self.options.get("payload", "true").lower() != "false")
 
     def writer(self, schema, overwrite):
-        return WarcWriter(self.options["path"])
+        return WarcWriter(self.options["path"], overwrite)
 
 
 def register(spark: SparkSession) -> None:
