@@ -1,26 +1,24 @@
 """Incremental maintenance of the observations table.
 
-New extractions arrive twice a week.  Rather than rebuilding observations
-from scratch, each batch of raw rows is merged.  All tables lie in folders by team
-bucket, and a batch reads and writes only the buckets of its own teams:
+New extractions arrive twice a week.  Rather than rebuilding observations from
+scratch, each batch of raw rows is merged.  Three Parquet tables lie in folders by
+team bucket, and a batch reads and writes only the buckets of its own teams:
 
-1. the batch's raw rows are written, and so are the formation labels it brings;
+1. the batch's raw snapshot and usage rows are added to those of earlier batches;
 2. an observation of a team depends only on that team's usage and snapshots (and on
-   the set of known formations), so the observations of the batch's teams are
-   recomputed from all of their rows, previous_level included;
-3. those and the unchanged observations of the same buckets become the buckets' new
-   version.  The record of merges says which batch holds the current version of
-   each bucket.  A new formation label changes the domain, and so every bucket.
-
-Each batch is written as its own stages with completion markers, so a restart
-resumes at the first batch that was not merged, and a merged batch is never
-merged twice.  The final table equals a full rebuild over all rows.
+   the set of known formations), so the observations of the touched buckets are
+   computed again from all raw rows of those buckets, previous_level included;
+3. they replace the same buckets of the observations table (dynamic partition
+   overwrite).  A new formation label changes the domain, and so every bucket.
+
+Every write replaces the folders that the same batch would write again, and a batch is
+marked as merged after its last one.  A restart therefore repeats the batch that was
+cut off, and a merged batch is never merged twice.  Raw rows are only ever added, so no
+bucket loses its last observation.  The final table equals a full rebuild over all rows.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +29,13 @@ from progression.operators.stage import StageStore
 from progression.plans.observations import FORMATION, OBS_COLUMNS, TEAM, observations
 from progression.sources.tables import LEVELS_SCHEMA, USAGE_SCHEMA
 
-_BUCKET = "_bucket"
-_LABELS = T.StructType([T.StructField(FORMATION, T.StringType())])
+_BATCH, _BUCKET = "_batch", "_bucket"
+_FOLDERS = {_BATCH: T.StringType(), _BUCKET: T.IntegerType()}
+_OBSERVATION_TYPES = {"match_date": T.DateType(), "formation_date": T.DateType()} | dict.fromkeys(
+    ["duration", "level", "datediff", "previous_level"], T.IntegerType()
+)
+_OBSERVATIONS_SCHEMA = T.StructType([T.StructField(c, _OBSERVATION_TYPES.get(c, T.StringType())) for c in OBS_COLUMNS])
+_LABELS_SCHEMA = T.StructType([T.StructField(FORMATION, T.StringType())])
 
 
 class ObservationsMerger:
@@ -47,83 +50,53 @@ class ObservationsMerger:
         self.spark = store.spark
         self.buckets = buckets
 
-    def _record(self) -> dict:
-        """The merged batches, the batch with each bucket's current version, and the table's schema."""
-        m = self.store.marker("merged_batches")
-        return m["info"] if m else {"batches": [], "current": {}, "schema": None}
-
     def is_merged(self, batch_id: str) -> bool:
-        return batch_id in self._record()["batches"]
+        return self.store.done(f"merged_{batch_id}")
 
-    def _read(self, kind: str, batches: list[str], schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
-        """Rows that ``batches`` wrote, of some buckets only where given."""
-        if buckets is not None:
-            schema = T.StructType([*(f for f in schema if f.name != _BUCKET), T.StructField(_BUCKET, T.IntegerType())])
-        parts = [self.spark.read.schema(schema).parquet(self.store.path(f"{kind}_{b}")) for b in batches]
-        out = reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
-        return out if buckets is None else out.where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
+    def _read(self, table: str, schema: T.StructType, *folders: str) -> DataFrame:
+        fields = [*schema, *(T.StructField(f, _FOLDERS[f]) for f in folders)]
+        return self.spark.read.schema(T.StructType(fields)).parquet(self.store.path(table))
+
+    def _replace(self, table: str, df: DataFrame, *folders: str) -> None:
+        """Put ``df`` in the place of those folders of ``table`` that it has rows for."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*folders).parquet(self.store.path(table))
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
         """``df`` with its bucket; rebalancing gives few files per bucket and splits a large one."""
         rows = df.withColumn(_BUCKET, F.pmod(F.xxhash64(TEAM), F.lit(self.buckets)).cast("int"))
         return rows.hint("rebalance", F.col(_BUCKET))
 
-    def _version(self, record: dict, buckets: list[int]) -> DataFrame:
-        """Current observations of ``buckets``."""
-        holders: dict[str, list[int]] = {}
-        for b in buckets:
-            if str(b) in record["current"]:
-                holders.setdefault(record["current"][str(b)], []).append(b)
-        schema = T.StructType.fromJson(record["schema"])
-        parts = [self._read("observations", [batch], schema, held) for batch, held in holders.items()]
-        return reduce(DataFrame.unionByName, parts) if parts else self._read("observations", [], schema, [])
-
-    def current(self) -> DataFrame | None:
-        """The observations after the last merged batch; None before the first."""
-        record = self._record()
-        return self._version(record, list(range(self.buckets))).select(*OBS_COLUMNS) if record["batches"] else None
+    def current(self) -> DataFrame:
+        """The observations after the last merged batch.
+
+        The next merge replaces files of this table, so write or collect what has to stay.
+        """
+        return self._read("observations", _OBSERVATIONS_SCHEMA, _BUCKET).select(*OBS_COLUMNS)
 
     def merge(self, batch_id: str, levels: DataFrame, usage: DataFrame) -> DataFrame:
         """Merge one batch of raw rows (raw schemas, dates as text); returns the table."""
-        record = self._record()
-        merged = record["batches"]
-        if batch_id in merged:
+        if self.is_merged(batch_id):
             return self.current()
-        keep = lambda kind, df: self.store.ensure(f"{kind}_{batch_id}", lambda: self._bucketed(df), by=[_BUCKET])
-        new_levels = keep("raw_levels", levels.select(*LEVELS_SCHEMA.names))
-        new_usage = keep("raw_usage", usage.select(*USAGE_SCHEMA.names))
-        known = self._read("labels", merged, _LABELS)
-        labels = self.store.ensure(
-            f"labels_{batch_id}", lambda: item_domain(new_levels, FORMATION).join(known, FORMATION, "left_anti")
-        )
-        batches = [*merged, batch_id]
-        domain = self._read("labels", batches, _LABELS)
-        teams = new_levels.select(TEAM, _BUCKET).unionByName(new_usage.select(TEAM, _BUCKET)).distinct()
-        everything = labels.count() > 0
+        own = F.col(_BATCH) == batch_id
+        raw = {"raw_levels": (levels, LEVELS_SCHEMA), "raw_usage": (usage, USAGE_SCHEMA)}
+        for table, (rows, schema) in raw.items():
+            rows = self._bucketed(rows.select(*schema.names)).withColumn(_BATCH, F.lit(batch_id))
+            self._replace(table, rows, _BATCH, _BUCKET)
+        all_levels, all_usage = (self._read(table, schema, _BATCH, _BUCKET) for table, (_, schema) in raw.items())
+
+        brought = item_domain(all_levels.where(own), FORMATION).withColumn(_BATCH, F.lit(batch_id))
+        self._replace("labels", brought, _BATCH)
+        labels = self._read("labels", _LABELS_SCHEMA, _BATCH)
         touched = list(range(self.buckets))
-        if not everything:  # at most one number per bucket reaches the driver
-            touched = sorted(r[0] for r in teams.select(_BUCKET).distinct().collect())
-
-        def build() -> DataFrame:
-            all_levels = self._read("raw_levels", batches, LEVELS_SCHEMA, touched)
-            all_usage = self._read("raw_usage", batches, USAGE_SCHEMA, touched)
-            if everything or not merged:
-                return self._bucketed(observations(all_levels, all_usage, domain))
-            own = teams.select(TEAM)
-            fresh = observations(all_levels.join(own, TEAM, "left_semi"), all_usage.join(own, TEAM, "left_semi"), domain)
-            kept = self._version(record, touched).join(own, TEAM, "left_anti")
-            return self._bucketed(kept.unionByName(fresh))
-
-        written = self.store.ensure(f"observations_{batch_id}", build, by=[_BUCKET])
-        self.store.write(
-            "merged_batches",
-            self.spark.createDataFrame([(len(batches),)], "n long"),
-            {
-                "batches": batches,
-                "current": record["current"] | {str(b): batch_id for b in touched},
-                "schema": record["schema"] or written.schema.jsonValue(),
-            },
-        )
+        if labels.where(own).join(labels.where(~own), FORMATION, "left_anti").isEmpty():
+            numbers = all_levels.where(own).select(_BUCKET).union(all_usage.where(own).select(_BUCKET)).distinct()
+            touched = sorted(r[0] for r in numbers.collect())  # at most one number per bucket
+
+        mine = F.col(_BUCKET).isin(touched)
+        fresh = observations(all_levels.where(mine), all_usage.where(mine), labels.select(FORMATION).distinct())
+        self._replace("observations", self._bucketed(fresh), _BUCKET)
+        self.store.write(f"merged_{batch_id}", self.spark.createDataFrame([(b,) for b in touched], "bucket int"))
         return self.current()
 
 
