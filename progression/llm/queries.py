@@ -94,7 +94,7 @@ REDACTIONS = {
 def redacted_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document before and after its contact data is redacted."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return token_edits.count_edited(token_edits.with_replacements(docs, REDACTIONS))
+    return token_edits.count_edited(token_edits.with_replacements(docs, REDACTIONS)).drop("text", "tree")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

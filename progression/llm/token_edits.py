@@ -3,10 +3,13 @@
 A text is cut at places that no token reaches over, and a segment tree holds the
 characters and tokens of the parts.  An edit encodes only the parts that it touches,
 with a neighbour where it spoils the cut between them, and updates the sums above.
+Trees are returned as a column.  Stored with the edited texts, they let the next batch
+of edits start where the last one ended, without encoding anything else again.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Callable
 
@@ -20,6 +23,8 @@ from progression.llm.tokens import token_ids, vocabulary
 #: Characters per part, at least.
 PART = 512
 _EDITS = "array<struct<start: int, end: int, text: string>>"
+_TREE = "struct<chars: array<int>, tokens: array<int>>"
+_TREE_ARROW = pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])
 
 
 def is_cut(left: str, right: str) -> bool:
@@ -39,10 +44,15 @@ def parts(text: str) -> list[str]:
 
 
 class CountTree:
-    """Token count of an editable text; ``count`` gives the tokens of a part."""
+    """Token count of an editable text; ``count`` gives the tokens of a part.
+
+    ``chars`` and ``tokens`` are the sums of a binary tree: node 1 is the root, the children
+    of node i are 2i and 2i + 1, and the second half of each list holds the parts.
+    ``built`` and ``encoded`` tell how many characters were encoded to build the tree and for edits.
+    """
 
     def __init__(self, text: str, count: Callable[[str], int]):
-        self.count, self.parts, self.encoded = count, parts(text), 0
+        self.count, self.parts, self.encoded, self.built = count, parts(text), 0, len(text)
         self.leaves = 1 << (len(self.parts) - 1).bit_length()
         self.chars, self.tokens = [0] * (2 * self.leaves), [0] * (2 * self.leaves)
         for i, part in enumerate(self.parts, self.leaves):
@@ -50,6 +60,19 @@ class CountTree:
         for i in range(self.leaves - 1, 0, -1):
             self._sum(i)
 
+    @classmethod
+    def stored(cls, text: str, count: Callable[[str], int], saved: dict | None) -> CountTree:
+        """The tree that ``saved`` holds; a new one if that is missing or of another length than ``text``."""
+        if not saved or not saved["chars"] or saved["chars"][1] != len(text):
+            return cls(text, count)
+        tree = cls.__new__(cls)
+        tree.count, tree.encoded, tree.built = count, 0, 0
+        tree.chars, tree.tokens = list(saved["chars"]), list(saved["tokens"])
+        tree.leaves = len(tree.chars) // 2
+        ends = [0, *itertools.accumulate(tree.chars[tree.leaves :])]
+        tree.parts = [text[i:j] for i, j in itertools.pairwise(ends)]
+        return tree
+
     def _sum(self, i: int) -> None:
         self.chars[i] = self.chars[2 * i] + self.chars[2 * i + 1]
         self.tokens[i] = self.tokens[2 * i] + self.tokens[2 * i + 1]
@@ -126,34 +149,50 @@ def with_replacements(docs: DataFrame, patterns: dict[str, str], text_col: str =
 
 
 def count_edited(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits_col: str = "edits", tokenizer_dir: str | None = None
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    edits_col: str = "edits",
+    tree_col: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Token counts before and after each text's edits.
+    """Token counts before and after each text's edits, with the edited texts and their trees.
 
     ``edits_col`` is an array of (start, end, text) in characters of the given
     text.  They are applied from the last to the first, so that places hold; one
-    that reaches into a later one is cut off there.  Returns ``id_col``,
-    ``n_tokens``, ``n_edits``, ``n_tokens_edited`` and ``n_chars_encoded`` (characters
-    that the edits made it encode again).  A null text counts as empty, null edits
-    as none.
+    that reaches into a later one is cut off there.  ``tree_col`` names the trees that
+    an earlier call returned for these texts; a text without one is encoded whole.
+    Returns ``id_col``, ``n_tokens``, ``n_edits``, ``n_tokens_edited``, ``n_chars_encoded``
+    (characters that the edits made it encode again), ``n_chars_built`` (characters encoded
+    for want of a tree), ``text`` (edited) and ``tree``.  A null text counts as empty, null
+    edits as none.
     """
     content = vocabulary(tokenizer_dir)
+    counts = ("n_tokens", "n_edits", "n_tokens_edited", "n_chars_encoded", "n_chars_built")
+
+    def edited(text: str, edits: list[dict], saved: dict | None, count: Callable[[str], int]) -> tuple:
+        tree = CountTree.stored(text, count, saved)
+        before, limit = tree.total, len(text)
+        for e in sorted(edits, key=lambda e: (e["start"], e["end"]), reverse=True):
+            tree.replace(e["start"], min(e["end"], limit), e["text"] or "")
+            limit = max(e["start"], 0)
+        sums = {"chars": tree.chars, "tokens": tree.tokens}
+        return before, len(edits), tree.total, tree.encoded, tree.built, tree.text, sums
 
     def run(batches):
         count = lambda part: len(token_ids(content, part))
         for batch in batches:
-            out: dict[str, list] = {"n_tokens": [], "n_edits": [], "n_tokens_edited": [], "n_chars_encoded": []}
-            for text, edits in zip(batch["text"].to_pylist(), batch["edits"].to_pylist()):
-                tree = CountTree(text or "", count)
-                before, limit = tree.total, len(text or "")
-                for e in sorted(edits or [], key=lambda e: (e["start"], e["end"]), reverse=True):
-                    tree.replace(e["start"], min(e["end"], limit), e["text"] or "")
-                    limit = max(e["start"], 0)
-                for name, value in zip(out, (before, len(edits or []), tree.total, tree.encoded)):
-                    out[name].append(value)
-            yield pa.RecordBatch.from_pydict({"id": batch["id"], **{k: pa.array(v, pa.int64()) for k, v in out.items()}})
+            if not batch.num_rows:
+                continue
+            given = zip(*(batch[c].to_pylist() for c in ("text", "edits", "tree")))
+            *numbers, texts, trees = zip(*(edited(text or "", edits or [], saved, count) for text, edits, saved in given))
+            columns = {name: pa.array(v, pa.int64()) for name, v in zip(counts, numbers)}
+            yield pa.RecordBatch.from_pydict({"_id": batch["_id"], **columns, "text": pa.array(texts, pa.string()), "tree": pa.array(trees, _TREE_ARROW)})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(edits_col).cast(_EDITS).alias("edits"))
-    columns = "n_tokens long, n_edits long, n_tokens_edited long, n_chars_encoded long"
-    return map_arrow(rows, run, f"id {kind}, {columns}").withColumnRenamed("id", id_col)
+    tree = F.col(tree_col) if tree_col else F.lit(None)
+    rows = docs.select(
+        F.col(id_col).alias("_id"), F.col(text_col).alias("text"), F.col(edits_col).cast(_EDITS).alias("edits"), tree.cast(_TREE).alias("tree")
+    )
+    schema = f"_id {kind}, {', '.join(f'{c} long' for c in counts)}, text string, tree {_TREE}"
+    return map_arrow(rows, run, schema).withColumnRenamed("_id", id_col)
