@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from progression.functions.labels import with_quality
@@ -123,21 +123,21 @@ def _abs_err() -> F.Column:
     return F.abs(F.col("calculated_level") - F.col(LEVEL))
 
 
-def errors_by_level(pred: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Rows, mean absolute error and exact share per (keys, actual level)."""
-    keys = keys or []
-    return pred.groupBy(*keys, LEVEL).agg(
-        F.count(F.lit(1)).alias("rows"),
+def errors_by_level(pred: DataFrame, keys: list[str] | None = None, n: Column | None = None) -> DataFrame:
+    """Rows, mean absolute error and exact share per (keys, actual level); a row of ``pred`` stands for ``n``."""
+    n = F.lit(1) if n is None else n
+    return pred.groupBy(*(keys or []), LEVEL).agg(
+        F.sum(n).cast("bigint").alias("rows"),
         # A null error makes the level's mean null (no silent skipping).
-        F.when(F.count_if(_abs_err().isNull()) == 0, F.avg(_abs_err())).alias("mean_abs_error"),
-        F.avg(F.when(_abs_err() == 0, 1.0).otherwise(0.0)).alias("exact_share"),
+        F.when(F.count_if(_abs_err().isNull()) == 0, F.sum(_abs_err() * n) / F.sum(n)).alias("mean_abs_error"),
+        (F.sum(F.when(_abs_err() == 0, n).otherwise(0)) / F.sum(n)).alias("exact_share"),
     )
 
 
-def macro_mae(pred: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def macro_mae(pred: DataFrame, keys: list[str] | None = None, n: Column | None = None) -> DataFrame:
     """Unweighted mean over actual levels of the per-level mean absolute error."""
     keys = keys or []
-    per = errors_by_level(pred, keys)
+    per = errors_by_level(pred, keys, n)
     return per.groupBy(*keys).agg(
         F.when(F.count_if(F.col("mean_abs_error").isNull()) == 0, F.avg("mean_abs_error")).alias("score"),
         F.count(F.lit(1)).cast("int").alias("levels"),
@@ -145,17 +145,26 @@ def macro_mae(pred: DataFrame, keys: list[str] | None = None) -> DataFrame:
     )
 
 
+def model_volumes(focused: DataFrame, model=REPORT_MODEL) -> DataFrame:
+    """Rows per (state, level) of one model with the level it predicts there.
+
+    One scan counts the rows; predictions and all scores follow from the counts, at
+    most (cap + 2) x levels of them.
+    """
+    return _grid_predictions(grid_histogram(focused, [(1, *model)])).withColumnRenamed("state", "calculated_bloc")
+
+
 def report_macro_mae(focused: DataFrame, model=REPORT_MODEL) -> DataFrame:
     c, d, l = model
-    return macro_mae(bloc_model_predict(focused, model)).select(
+    return macro_mae(model_volumes(focused, model), n=F.col("rows")).select(
         F.lit(c).alias("nb_of_blocs"), F.lit(d).alias("bloc_duration"), F.lit(l).alias("bloc_lost"),
         "score", "levels", "rows",
     )
 
 
 def level_error_by_level(focused: DataFrame, model=REPORT_MODEL) -> DataFrame:
-    return errors_by_level(bloc_model_predict(focused, model)).select(
-        LEVEL, F.col("rows").cast("bigint"), "mean_abs_error", "exact_share"
+    return errors_by_level(model_volumes(focused, model), n=F.col("rows")).select(
+        LEVEL, "rows", "mean_abs_error", "exact_share"
     )
 
 
@@ -163,14 +172,12 @@ def level_error_by_level(focused: DataFrame, model=REPORT_MODEL) -> DataFrame:
 
 
 def bloc_state_volumes(focused: DataFrame, model=REPORT_MODEL) -> DataFrame:
-    pred = bloc_model_predict(focused, model)
-    vol = pred.groupBy("calculated_level", LEVEL, "calculated_bloc").agg(F.count(F.lit(1)).alias("volume"))
-    return with_quality(vol)
+    vol = model_volumes(focused, model)
+    return with_quality(vol.select("calculated_level", LEVEL, "calculated_bloc", F.col("rows").alias("volume")))
 
 
 def confusion_volumes(focused: DataFrame, model=REPORT_MODEL) -> DataFrame:
-    pred = bloc_model_predict(focused, model)
-    vol = pred.groupBy("calculated_level", LEVEL).agg(F.count(F.lit(1)).alias("volume"))
+    vol = model_volumes(focused, model).groupBy("calculated_level", LEVEL).agg(F.sum("rows").alias("volume"))
     return with_quality(vol)
 
 
@@ -180,17 +187,16 @@ CROSSTAB_LEVELS = list(range(2, 11))
 
 def prediction_crosstab(focused: DataFrame, model=REPORT_MODEL) -> DataFrame:
     """Predicted level by actual level counts, zero cells included."""
-    pred = bloc_model_predict(focused, model)
     cells = [
-        F.sum(F.when(F.col(LEVEL) == v, 1).otherwise(0)).cast("bigint").alias(f"level_{v}")
+        F.sum(F.when(F.col(LEVEL) == v, F.col("rows")).otherwise(0)).cast("bigint").alias(f"level_{v}")
         for v in CROSSTAB_LEVELS
     ]
-    return pred.groupBy("calculated_level").agg(*cells, F.count(F.lit(1)).alias("total"))
+    return model_volumes(focused, model).groupBy("calculated_level").agg(*cells, F.sum("rows").alias("total"))
 
 
 def quality_band_counts(focused: DataFrame, model=REPORT_MODEL) -> DataFrame:
-    q = with_quality(bloc_model_predict(focused, model))
-    per = q.groupBy("quality", "quality_order").agg(F.count(F.lit(1)).alias("rows"))
+    q = with_quality(model_volumes(focused, model))
+    per = q.groupBy("quality", "quality_order").agg(F.sum("rows").alias("rows"))
     return per.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
 
 
@@ -215,23 +221,14 @@ def grid_histogram(focused: DataFrame, grid: list[tuple[int, int, int, int]]) ->
 
 
 def _grid_predictions(hist: DataFrame) -> DataFrame:
-    mapping = mapping_from_counts(hist, "state", ["config_id"]).select("config_id", "state", "calculated_level")
-    # States may be null (a null delta), so the state key is matched null-safely.
-    return hist.alias("h").join(
-        mapping.alias("m"),
-        (F.col("h.config_id") == F.col("m.config_id")) & F.col("h.state").eqNullSafe(F.col("m.state")),
-        "left",
-    ).select("h.config_id", "h.state", "h.level", "h.rows", "m.calculated_level")
+    """The histogram with each state's most frequent level (the lowest on ties) as prediction."""
+    pick = Window.partitionBy("config_id", "state").orderBy(F.col("rows").desc(), F.col(LEVEL).asc_nulls_last())
+    return hist.withColumn("calculated_level", F.first(LEVEL).over(pick))
 
 
 def grid_level_errors(hist: DataFrame) -> DataFrame:
     """Per (config_id, level): rows and mean absolute error, from the histogram."""
-    p = _grid_predictions(hist)
-    err = F.abs(F.col("calculated_level") - F.col(LEVEL))
-    return p.groupBy("config_id", LEVEL).agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.when(F.count_if(err.isNull()) == 0, F.sum(err * F.col("rows")) / F.sum("rows")).alias("mean_abs_error"),
-    )
+    return errors_by_level(_grid_predictions(hist), ["config_id"], F.col("rows")).drop("exact_share")
 
 
 def grid_scores(hist: DataFrame) -> DataFrame:
