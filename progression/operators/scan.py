@@ -135,6 +135,53 @@ def bounded_running_sum(
     return src.mapInPandas(run, schema)
 
 
+def errors_by_start(
+    df: DataFrame, series: list[str], order: list[Column], delta: Column, level: str, date: str, predicted: np.ndarray
+) -> DataFrame:
+    """Per series, how well each possible starting state explains its levels.
+
+    ``predicted`` holds the level of every state from 0 to the upper limit; the lower limit
+    is 1.  Returns the series key, ``first_date``, ``last_date``, ``rows``, and two arrays with
+    an entry per start from 1 on: ``errors``, the summed absolute errors, and ``states``, the last
+    state.  A series that spans batches is added up as they come; only its sums are held.
+    """
+    src = _sorted_by_series(df.select("*", delta.cast("double").alias("_delta")), series, order, None)
+    src = src.select(*series, "_delta", F.col(level).alias("_level"), F.col(date).alias("first_date"))
+    ship_package(df.sparkSession)
+    starts = np.arange(1.0, len(predicted))
+    low, high = np.ones_like(starts), np.full_like(starts, len(predicted) - 1)
+    keys = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in series)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for b in batches:
+            if len(b) == 0:
+                continue
+            flags = _new_series(b[series], None if held is None else tuple(held[c].iloc[0] for c in series))
+            delta = np.repeat(b["_delta"].to_numpy(np.float64)[:, None], len(starts), axis=1)
+            states = scan_block(delta, flags, None if held is None else held["states"].iloc[0], low, high, starts)
+            states = states.astype(np.int64)
+            first = np.flatnonzero(np.r_[True, flags[1:]])
+            last = np.r_[first[1:], len(b)] - 1
+            errors = np.add.reduceat(np.abs(predicted[states] - b["_level"].to_numpy(np.int64)[:, None]), first)
+            out = b[[*series, "first_date"]].iloc[first].reset_index(drop=True)
+            out["last_date"] = b["first_date"].to_numpy()[last]
+            out["rows"] = last - first + 1
+            if held is not None and flags[0]:
+                yield held
+            elif held is not None:
+                errors[0] += held["errors"].iloc[0]
+                out.loc[0, "rows"] += held["rows"].iloc[0]
+                out.loc[0, "first_date"] = held["first_date"].iloc[0]
+            out["errors"], out["states"] = list(errors), list(states[last])
+            yield out.iloc[:-1]
+            held = out.iloc[-1:]
+        if held is not None:
+            yield held
+
+    return src.mapInPandas(run, f"{keys}, first_date date, last_date date, rows long, errors array<long>, states array<int>")
+
+
 HISTOGRAM_SCHEMA = T.StructType(
     [
         T.StructField("config_id", T.IntegerType()),
@@ -155,9 +202,13 @@ def state_histogram(
     lower: int = 1,
     start: int = 1,
     partitions: int | None = None,
+    by: str | None = None,
 ) -> DataFrame:
     """Rows per (config_id, state, level) for every configuration of ``grid``.
 
+    With ``by``, a column that is the same throughout a series, rows are counted per value of it
+    as well.  Each partition is then sorted by it first, so a task holds one value's counts at a time.
+
     ``df`` should hold only the columns the series key, the order, ``minutes``
     and ``level`` need (a Python task receives every column of its input).
     ``grid`` rows are ``(config_id, cap, minutes_per_unit, loss)``; per row the
@@ -174,50 +225,62 @@ def state_histogram(
     null_slot = width - 1
     lo = np.full(k, float(lower))
     st = np.full(k, float(start))
+    series = [by, *series] if by else series
     src = _sorted_by_series(df, series, order, partitions)
     ship_package(df.sparkSession)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry_key, carry_state = None, None
-        hist: dict = {}
-        for b in batches:
-            if len(b) == 0:
-                continue
-            flags = _new_series(b[series], carry_key)
-            m = b[minutes].to_numpy(dtype=np.float64, na_value=np.nan)
-            d = np.floor(m[:, None] / per[None, :]) - loss[None, :]
-            states = scan_block(d, flags, carry_state, lo, caps, st)
-            carry_key = tuple(b[c].iloc[-1] for c in series)
-            carry_state = states[-1].copy()
-            slot = np.where(np.isnan(states), null_slot, states).astype(np.int64)
-            flat = (np.arange(k, dtype=np.int64)[None, :] * width + slot)
-            lv = b[level]
-            for value in pd.unique(lv):
-                rows = lv.isna().to_numpy() if pd.isna(value) else (lv == value).fillna(False).to_numpy()
-                key = None if pd.isna(value) else int(value)
-                counts = np.bincount(flat[rows].ravel(), minlength=k * width)
-                if key in hist:
-                    hist[key] += counts
-                else:
-                    hist[key] = counts
+    def counted(hist: dict, value) -> pd.DataFrame:
         frames = []
         for key, counts in hist.items():
             nz = np.flatnonzero(counts)
-            cfg = ids[nz // width]
             state = nz % width
             frames.append(
                 pd.DataFrame(
                     {
-                        "config_id": pd.array(cfg, dtype="Int32"),
+                        "config_id": pd.array(ids[nz // width], dtype="Int32"),
                         "state": pd.array(np.where(state == null_slot, np.nan, state), dtype="Float64").astype("Int32"),
                         "level": pd.array([key] * len(nz), dtype="Int32"),
                         "rows": counts[nz].astype(np.int64),
                     }
                 )
             )
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
+        out = pd.concat(frames, ignore_index=True)
+        return out.assign(**{by: value}) if by else out
 
-    partial = src.mapInPandas(run, HISTOGRAM_SCHEMA)
-    return partial.groupBy("config_id", "state", "level").agg(F.sum("rows").alias("rows"))
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry_key, carry_state = None, None
+        hist: dict = {}
+        current = None
+        for b in batches:
+            if len(b) == 0:
+                continue
+            flags = _new_series(b[series], carry_key)
+            m = b[minutes].to_numpy(dtype=np.float64, na_value=np.nan)
+            d = np.floor(m[:, None] / per[None, :]) - loss[None, :]
+            states = scan_block(d, flags, carry_state, lo, caps, st)
+            carry_key = tuple(b[c].iloc[-1] for c in series)
+            carry_state = states[-1].copy()
+            slot = np.where(np.isnan(states), null_slot, states).astype(np.int64)
+            flat = (np.arange(k, dtype=np.int64)[None, :] * width + slot)
+            starts = np.flatnonzero(_new_series(b[[by]], None)) if by else np.zeros(1, np.int64)
+            for begin, end in zip(starts, np.r_[starts[1:], len(b)]):
+                value = b[by].iloc[begin] if by else None
+                if hist and by and not _same_scalar(value, current):
+                    yield counted(hist, current)
+                    hist = {}
+                current = value
+                lv = b[level].iloc[begin:end]
+                for found in pd.unique(lv):
+                    rows = lv.isna().to_numpy() if pd.isna(found) else (lv == found).fillna(False).to_numpy()
+                    key = None if pd.isna(found) else int(found)
+                    counts = np.bincount(flat[begin:end][rows].ravel(), minlength=k * width)
+                    if key in hist:
+                        hist[key] += counts
+                    else:
+                        hist[key] = counts
+        if hist:
+            yield counted(hist, current)
 
+    schema = T.StructType(HISTOGRAM_SCHEMA.fields + ([df.schema[by]] if by else []))
+    partial = src.mapInPandas(run, schema)
+    return partial.groupBy(*([by] if by else []), "config_id", "state", "level").agg(F.sum("rows").alias("rows"))

@@ -123,13 +123,18 @@ def level_transition_counts(obs: DataFrame) -> DataFrame:
     )
 
 
-def level_decay_by_gap(obs: DataFrame) -> DataFrame:
-    """Level changes of unplayed formations by the days and matches since the snapshot before."""
-    dates = obs.groupBy(*SERIES, SNAP_DATE).agg(
+def series_dates(obs: DataFrame) -> DataFrame:
+    """Per series and snapshot date: highest level, longest play (0 if idle) and number of matches."""
+    return obs.groupBy(*SERIES, SNAP_DATE).agg(
         F.max(LEVEL).alias("top"),
         F.max(DURATION).alias("played"),
         F.count_distinct(F.struct(MATCH, MATCH_DATE)).cast("int").alias("matches"),
     )
+
+
+def level_decay_by_gap(obs: DataFrame) -> DataFrame:
+    """Level changes of unplayed formations by the days and matches since the snapshot before."""
+    dates = series_dates(obs)
     w = Window.partitionBy(*SERIES).orderBy(SNAP_DATE)
     steps = dates.withColumns(
         {"gap_days": F.datediff(SNAP_DATE, F.lag(SNAP_DATE).over(w)), "change": F.col("top") - F.lag("top").over(w)}

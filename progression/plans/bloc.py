@@ -203,8 +203,8 @@ def quality_band_counts(focused: DataFrame, model=REPORT_MODEL) -> DataFrame:
 # ----- the grid -----
 
 
-def _scan_input(focused: DataFrame) -> DataFrame:
-    return focused.select(*SERIES, *[c for c in ORDER_COLUMNS if c not in SERIES])
+def _scan_input(focused: DataFrame, by: str | None = None) -> DataFrame:
+    return focused.select(*SERIES, *[c for c in ORDER_COLUMNS if c not in SERIES], *([by] if by else []))
 
 
 def _partitions(focused: DataFrame) -> int:
@@ -212,11 +212,11 @@ def _partitions(focused: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def grid_histogram(focused: DataFrame, grid: list[tuple[int, int, int, int]]) -> DataFrame:
-    """Rows per (config_id, state, level) for every bloc model of ``grid``."""
+def grid_histogram(focused: DataFrame, grid: list[tuple[int, int, int, int]], by: str | None = None) -> DataFrame:
+    """Rows per (config_id, state, level) for every bloc model of ``grid``, and per value of ``by`` if given."""
     return state_histogram(
-        _scan_input(focused), SERIES, series_order(), grid, minutes=DURATION, level=LEVEL,
-        partitions=_partitions(focused),
+        _scan_input(focused, by), SERIES, series_order(), grid, minutes=DURATION, level=LEVEL,
+        partitions=_partitions(focused), by=by,
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from progression.operators.stage import StageStore, new_run_dir
 from progression.plans import audits, bloc, cohort, curve, discovery, ingest, leaderboard, observations as ob, study
-from progression.plans import outlook, repair, validation
+from progression.plans import outlook, repair, spells, validation
 from progression.sources import archives as arch
 from progression.sources.tables import read_archives, read_levels, read_usage
 from progression.sources import tables
@@ -249,6 +249,11 @@ def bloc_holdout_scores(spark: SparkSession, data_dir: str, run_dir: str | None
     return validation.bloc_holdout_scores(focused, store)
 
 
+def leaderboard_stability(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    store, _, focused = _stages(spark, data_dir, "stability", run_dir)
+    return validation.leaderboard_stability(focused, store)
+
+
 def curve_fit_by_formation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.curve_fit_by_formation(_focused(spark, data_dir, "curve"))
 
@@ -263,6 +268,20 @@ def series_outlook(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     return outlook.series_outlook(focused, store)
 
 
+def level_history(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Writes the history as a table of its own."""
+    return _store(spark, "history", run_dir).ensure("level_history", lambda: spells.level_history(read_levels(spark, data_dir)))
+
+
+def idle_level_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spells.idle_level_survival(_observations(spark, data_dir, "survival"), read_levels(spark, data_dir))
+
+
+def start_state_estimates(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    _, obs, focused = _stages(spark, data_dir, "starts", run_dir)
+    return spells.start_state_estimates(obs, focused, read_levels(spark, data_dir))
+
+
 # ----- archives -----
 
 

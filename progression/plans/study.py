@@ -38,8 +38,11 @@ def focused_stage(store: StageStore, obs: DataFrame) -> DataFrame:
 
 def study_run(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Raw tables to the ranked leaderboard, writing and resuming every stage."""
-    store = store_for(spark, "study", run_dir)
-    levels, usage = read_levels(spark, data_dir), read_usage(spark, data_dir)
+    return study_tables(store_for(spark, "study", run_dir), read_levels(spark, data_dir), read_usage(spark, data_dir))
+
+
+def study_tables(store: StageStore, levels: DataFrame, usage: DataFrame) -> DataFrame:
+    """The study on any level and usage tables, with its stages in ``store``."""
     obs = observations_stage(store, levels, usage)
     focused = focused_stage(store, obs)
     bloc_scores = bloc.run_bloc_grid_search(focused, store)

@@ -2,10 +2,12 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from progression.operators.curve_fit import fit_downhill, fit_saturation
 from progression.operators.stage import StageStore, new_run_dir
-from progression.plans import ingest, jobs
+from progression.plans import bloc, curve, ingest, jobs, validation
+from progression.plans.leaderboard import model_leaderboard
 from progression.plans.observations import SERIES
 from progression.sources.archives import member_lines, rejects
 from tests.test_archives_streams import LEVELS_CSV, USAGE_CSV, _zip
@@ -55,6 +57,40 @@ def test_level_range_grid(spark, sf_small):
     assert same["converged"] and (same["a"], same["b"]) == pytest.approx((fit.a, fit.b), abs=1e-5)
 
 
+def test_stability_equals_leaderboards_without_one_group(spark, sf_small):
+    """Small grids; each trial is checked against a study of the remaining rows."""
+    run_dir = new_run_dir(spark, "test-stability")
+    store, _, focused = jobs._stages(spark, sf_small, "stability", run_dir)
+    blocs, curves = [(1, 30, 10, 1), (2, 24, 8, 2), (3, 40, 15, 1)], [(1, 320, 1, 9), (2, 350, 1, 5)]
+    key = ["type", "nb_of_blocs", "bloc_duration", "bloc_lost", "rounding_fun"]
+
+    def ranking(rows):
+        board = model_leaderboard(bloc.bloc_grid_search(rows, blocs), curve.saturation_grid_search(rows, curves))
+        return board.toPandas().fillna({"rounding_fun": ""}).set_index(key)[["score", "rank"]]
+
+    ending = F.substring("team_id_hash", -1, 1)
+    groups = [r[0] for r in focused.groupBy(ending).count().orderBy(F.desc("count")).limit(3).collect()]
+    focused = focused.where(ending.isin(groups))
+    got = validation.leaderboard_stability(focused, store, blocs, curves).toPandas()
+    got = got.fillna({"rounding_fun": ""}).set_index(key).sort_index()
+    whole = ranking(focused).loc[got.index]
+    trials = [ranking(focused.where(ending != g)).loc[got.index] for g in groups]
+    scores = np.stack([t["score"] for t in trials])
+    ranks = np.stack([t["rank"] for t in trials])
+    assert len(got) == 9 and np.allclose(got["score"], whole["score"]) and list(got["rank"]) == list(whole["rank"])
+    assert np.allclose(got["std_error"], np.sqrt(2 / 3 * ((scores - scores.mean(0)) ** 2).sum(0)), atol=2e-9)
+    assert list(got["best_rank"]) == list(ranks.min(0)) and list(got["worst_rank"]) == list(ranks.max(0))
+    best = scores.round(9) == scores.round(9).min(1, keepdims=True)
+    assert list(got["times_best"]) == list(best.sum(0)) and got["times_best"].sum() >= 3
+
+
+def test_stability_of_a_single_group(spark, sf_small):
+    store, _, focused = jobs._stages(spark, sf_small, "stability", None)
+    one = focused.where(F.col("team_id_hash").endswith("7"))
+    got = validation.leaderboard_stability(one, store, [(1, 30, 10, 1)], [(1, 320, 1, 9)]).toPandas()
+    assert len(got) == 4 and got[["std_error", "best_rank", "worst_rank"]].isna().all(None) and not got["times_best"].any()
+
+
 ARCHIVES = "archive_id long, file_name string, exported_at timestamp_ntz, content binary"
 
 
