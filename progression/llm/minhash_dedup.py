@@ -5,7 +5,9 @@
    buckets and keeps, per bucket, the smallest hash as leading-zero count plus ten
    mantissa bits: 16 bits instead of 64.
 2. Texts with equal sets fold into one class, so thousands of copies cost one row.
-3. Runs of six registers are band keys.  Classes that share a band key are
+3. Runs of six registers are band keys.  A short text leaves most buckets empty; each
+   takes over the register of another, so a key always rests on six registers and one
+   phrase in common is not enough to share it.  Classes that share a band key are
    compared in blocks of bounded size: a Jaccard estimate from the sketches,
    corrected for chance register collisions, picks the pairs that the full sets
    then confirm or reject.
@@ -52,6 +54,22 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+#: For every bucket, all buckets in an order of its own.
+_ORDERS = np.argsort(mix(np.arange(REGISTERS**2, dtype=np.uint64)).reshape(REGISTERS, -1), axis=1)
+
+
+def without_gaps(registers: np.ndarray) -> np.ndarray:
+    """A sketch whose empty buckets hold the register of the first filled one in their own order.
+
+    Two sketches still agree in a bucket about as often as their sets are similar.
+    """
+    filled = registers > 0
+    if filled.all() or not filled.any():
+        return registers
+    first = _ORDERS[np.arange(REGISTERS), np.argmax(filled[_ORDERS], axis=1)]
+    return np.where(filled, registers, registers[first])
+
+
 def estimates(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Estimated Jaccard similarity of one sketch to others, and the number of registers used.
 
@@ -99,20 +117,22 @@ def _binary_rows(column: pa.Array, dtype) -> list[np.ndarray]:
 
 
 def _signatures(texts: DataFrame, width: int) -> DataFrame:
-    """Per text: id, n_shingles, two set keys, sketch."""
+    """Per text: id, n_shingles, two set keys, sketch, and the registers of its band keys."""
 
     def run(batches):
         for batch in batches:
-            out: dict[str, list] = {"id": batch["id"].to_pylist(), "n_shingles": [], "k1": [], "k2": [], "sketch": []}
+            out: dict[str, list] = {"id": batch["id"].to_pylist(), "n_shingles": [], "k1": [], "k2": [], "sketch": [], "bands": []}
             for text in batch["text"].to_pylist():
                 s = shingle_set(text, width)
                 out["n_shingles"].append(len(s))
                 out["k1"].append(int(mix(s).sum(dtype=np.uint64).view(np.int64)))
                 out["k2"].append(int(mix(s ^ np.uint64(0xA5A5A5A5)).sum(dtype=np.uint64).view(np.int64)))
-                out["sketch"].append(sketch(s).tobytes())
+                registers = sketch(s)
+                out["sketch"].append(registers.tobytes())
+                out["bands"].append(without_gaps(registers).tobytes())
             yield pa.RecordBatch.from_pydict(out)
 
-    return map_arrow(texts, run, "id long, n_shingles long, k1 long, k2 long, sketch binary")
+    return map_arrow(texts, run, "id long, n_shingles long, k1 long, k2 long, sketch binary, bands binary")
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
@@ -166,9 +186,10 @@ def near_duplicates(
 
     key = ["n_shingles", "k1", "k2"]
     classes = scratch.keep(
-        signed.where("n_shingles > 0").groupBy(key).agg(F.min("id").alias("rep"), F.min("sketch").alias("sketch"))
+        signed.where("n_shingles > 0")
+        .groupBy(key)
+        .agg(F.min("id").alias("rep"), F.min("sketch").alias("sketch"), F.min("bands").alias("bands"))
     )
-    # A band without any shingle says nothing and is left out.
     step = 2 * BAND_ROWS
     bands = classes.select(
         "rep",
@@ -177,12 +198,12 @@ def near_duplicates(
             F.array(*[
                 F.struct(
                     F.lit(i).alias("band"),
-                    F.substring("sketch", i * step + 1, step).alias("registers"),
+                    F.substring("bands", i * step + 1, step).alias("registers"),
                 )
                 for i in range(BANDS)
             ])
         ).alias("b"),
-    ).where(F.col("b.registers") != F.lit(bytes(step)))
+    )
     # ``fill`` is the share of a block that a class takes, ``blocks`` what all of a key need.
     bands = bands.select("rep", "fill", "b.band", F.xxhash64("b.band", "b.registers").alias("key"))
     shared = bands.groupBy("key").agg(F.count("*").alias("members"), F.ceil(F.sum("fill")).alias("blocks")).where("members > 1")
