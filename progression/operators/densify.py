@@ -2,17 +2,18 @@
 
 The study gives every played match a row for every known formation, with zero
 minutes where the formation was not used.  The output is events x items by
-definition.  The items stay inside the plan as one row that holds their array:
-every event row is exploded over it without a shuffle, whatever their number, and
-none reaches the driver.  Usage rows of items outside the domain contribute no row,
-but their event still appears.
+definition.  Usage rows are shuffled as they come, once, so that those of an event
+meet; the event is widened after that, and no widened row crosses the network.  The
+items stay inside the plan as one row that holds their array: none reaches the driver.
+Usage rows of items outside the domain contribute no row, but their event still appears.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def item_domain(df: DataFrame, item: str) -> DataFrame:
     """Distinct non-null values of ``item``, one row each."""
     return df.select(item).where(F.col(item).isNotNull()).distinct()
@@ -25,36 +26,21 @@ def densify(
     value: str,
     domain: DataFrame,
     fill=0,
+    repeats: bool = True,
+    by: list[str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Rows of ``usage`` for known items plus a ``fill`` row per missing (event, item).
 
-    Returns the columns ``event_keys + [item, value]`` and a boolean ``_real``
-    marking rows that come from ``usage``.  Placeholder rows whose (event,
-    item) also has a real row are *not* removed here; callers remove them with
-    :func:`drop_shadowed`, inside whatever partitioning their next step needs.
-    Events are the distinct ``event_keys`` tuples (nulls are values).
+    Returns the columns ``event_keys + [item, value]``.  Events are the distinct
+    ``event_keys`` tuples (nulls are values).  Without ``repeats``, equal rows come once.
+    The result is partitioned by ``by``, some of the event keys (default: all).
     """
-    cols = event_keys + [item, value]
-    real = usage.select(*cols).join(domain, item, "left_semi").select(*cols).withColumn("_real", F.lit(True))
-    events = usage.select(*event_keys).distinct()
+    spread = ([partitions] if partitions else []) + (by or event_keys)
+    collect = F.collect_list if repeats else F.collect_set
+    events = usage.repartition(*spread).groupBy(*event_keys).agg(collect(F.struct(item, value)).alias("_used"))
     items = domain.agg(F.collect_list(item).alias("_items"))
-    grid = events.crossJoin(items).select(
-        *event_keys,
-        F.explode("_items").alias(item),
-        F.lit(fill).cast(usage.schema[value].dataType).alias(value),
-        F.lit(False).alias("_real"),
-    )
-    return real.unionByName(grid)
-
-
-def drop_shadowed(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop placeholder rows (``_real`` false) of keys that also have a real row.
-
-    A window over ``keys`` (nulls compare equal in a window partition) decides
-    it; when the input is already hash partitioned on a subset of ``keys`` the
-    window adds no shuffle.
-    """
-    w = Window.partitionBy(*keys)
-    return df.withColumn("_has_real", F.max("_real").over(w)).where(
-        F.col("_real") | ~F.col("_has_real")
-    ).drop("_has_real", "_real")
+    used = F.filter("_used", lambda u: F.array_contains("_items", u[item]))
+    unused = F.array_except("_items", F.transform("_used", lambda u: u[item]))
+    filled = F.transform(unused, lambda i: F.struct(i.alias(item), F.lit(fill).cast(usage.schema[value].dataType).alias(value)))
+    return events.crossJoin(items).select(*event_keys, F.inline(F.concat(used, filled)))
