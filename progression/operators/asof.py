@@ -10,12 +10,12 @@ minimum builds every left x right pair of a key, which is quadratic.  Instead
 both sides are unioned, partitioned on ``by`` and sorted by time descending
 with left rows first on equal times; a running ``last(..., ignorenulls)`` then
 hands each left row the latest right row seen so far, i.e. the nearest later
-one.  That is one shuffle and one sort, linear in the rows of a key.
+one.  That is one sort, linear in the rows of a key.
 
-Before the union the right side is reduced to one row per (keys, time) holding
-the distinct payloads and how often each occurs, so repeated right rows (and a
-placeholder key holding a large share of them) are collapsed by a map-side partial
-aggregate before anything is shuffled; every repeat attaches again afterwards.
+Both sides are shuffled once, by the first key, the right one packed (see
+:mod:`progression.operators.pack`): repeated right rows, and a placeholder key holding
+a large share of them, collapse before that.  Where they arrive, the right rows of one
+(keys, time) become one row; every repeat attaches again afterwards.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from progression.operators.pack import partitions_for, shuffle_packed
+
 
 def asof_forward(
     left: DataFrame,
@@ -37,18 +39,18 @@ def asof_forward(
     A right row that is repeated attaches as often as it occurs.
     """
     lcols = list(left.columns)
+    known = right.where(F.col(right_time).isNotNull()).select(*by, right_time, *payload)
+    parts = partitions_for(right)
     ties = (
-        right.where(F.col(right_time).isNotNull())
-        .groupBy(*by, right_time, *payload)
-        .agg(F.count(F.lit(1)).cast("int").alias("_n"))
+        shuffle_packed(known, by[0], parts)
         .groupBy(*by, right_time)
-        .agg(F.array_sort(F.collect_list(F.struct(*payload, "_n"))).alias("_ties"))
+        .agg(F.collect_list(F.struct(*payload, F.col("_n").cast("int").alias("_n"))).alias("_ties"))
     )
-    lt = left.where(F.col(left_time).isNotNull()).withColumns(
+    lt = left.where(F.col(left_time).isNotNull()).repartition(parts, by[0]).withColumns(
         {"_t": F.col(left_time), "_k": F.lit(1)}
     )
     rt = ties.withColumns({"_t": F.col(right_time), "_k": F.lit(0)})
-    u = lt.unionByName(rt, allowMissingColumns=True).repartition(*by)
+    u = lt.unionByName(rt, allowMissingColumns=True)
     w = (
         Window.partitionBy(*by)
         .orderBy(F.col("_t").desc(), F.col("_k").desc())

@@ -1,7 +1,8 @@
 import re
 
 from progression.operators.pack import shuffle_packed
-from progression.plans.observations import densified_usage
+from progression.plans.audits import tied_snapshot_matches
+from progression.plans.observations import densified_usage, next_snapshots
 from progression.sources.tables import read_levels, read_usage
 
 
@@ -15,6 +16,12 @@ def test_matches_are_widened_after_their_only_shuffle(spark, sf_small):
     assert shuffled_by(densified_usage(read_levels(spark, sf_small), read_usage(spark, sf_small)), "match_id_hash") == 1
 
 
+def test_each_table_is_shuffled_once_for_the_next_snapshot(spark, sf_small):
+    tables = read_levels(spark, sf_small), read_usage(spark, sf_small)
+    assert shuffled_by(next_snapshots(*tables), "team_id_hash") == 2
+    assert shuffled_by(tied_snapshot_matches(*tables), "team_id_hash") == 2
+
+
 def test_packed_rows_keep_nulls_and_repeats(spark):
     rows = [("a", "x", 1), ("a", "x", 1), (None, "x", None), ("b", None, 2), ("a", "y", 1)]
     df = spark.createDataFrame(rows, "k string, f string, v int").coalesce(1)
