@@ -1,7 +1,8 @@
 import re
 
 from progression.operators.pack import shuffle_packed
-from progression.plans.audits import tied_snapshot_matches
+from progression.plans import jobs
+from progression.plans.audits import series_dates, tied_snapshot_matches
 from progression.plans.observations import densified_usage, next_snapshots
 from progression.sources.tables import read_levels, read_usage
 
@@ -27,3 +28,8 @@ def test_packed_rows_keep_nulls_and_repeats(spark):
     df = spark.createDataFrame(rows, "k string, f string, v int").coalesce(1)
     got = shuffle_packed(df, "k", 3).groupBy("k", "f", "v").sum("_n").collect()
     assert {tuple(r) for r in got} == {("a", "x", 1, 2), (None, "x", None, 1), ("b", None, 2, 1), ("a", "y", 1, 1)}
+
+
+def test_series_of_written_observations_need_no_shuffle(spark, sf_small):
+    obs = jobs.prepare_observations(spark, sf_small)
+    assert shuffled_by(series_dates(obs), "team_id_hash") == 0
