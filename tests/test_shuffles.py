@@ -1,8 +1,8 @@
 import re
 
 from progression.operators.pack import shuffle_packed
-from progression.plans import jobs
-from progression.plans.audits import level_decay_by_gap, series_dates, tied_snapshot_matches
+from progression.plans import cohort, jobs
+from progression.plans.audits import level_decay_by_gap, observation_series_stats, series_dates, tied_snapshot_matches
 from progression.plans.observations import densified_usage, next_snapshots
 from progression.sources.tables import read_levels, read_usage
 
@@ -34,3 +34,5 @@ def test_series_of_written_observations_need_no_shuffle(spark, sf_small):
     obs = jobs.prepare_observations(spark, sf_small)
     assert shuffled_by(series_dates(obs), "team_id_hash") == 0
     assert shuffled_by(level_decay_by_gap(obs), "team_id_hash") == 0
+    assert shuffled_by(observation_series_stats(obs), "team_id_hash") == 0
+    assert shuffled_by(cohort.focus_cohort(obs), "team_id_hash") == 0
