@@ -36,3 +36,11 @@ def test_series_of_written_observations_need_no_shuffle(spark, sf_small):
     assert shuffled_by(level_decay_by_gap(obs), "team_id_hash") == 0
     assert shuffled_by(observation_series_stats(obs), "team_id_hash") == 0
     assert shuffled_by(cohort.focus_cohort(obs), "team_id_hash") == 0
+
+
+def test_repeated_snapshots_are_no_tie(spark):
+    snaps = [("t", "2022-01-05", "4-4-2", 3)] * 2 + [("t", "2022-01-05", "3-5-2", level) for level in (3, 4)]
+    played = [("t", "m", "2022-01-04", formation, 45) for formation in ("4-4-2", "3-5-2")]
+    levels = spark.createDataFrame(snaps, "team_id_hash string, date string, formation string, level int")
+    usage = spark.createDataFrame(played, "team_id_hash string, match_id_hash string, match_date string, formation string, duration int")
+    assert [(r.formation, r.levels_attached) for r in tied_snapshot_matches(levels, usage).collect()] == [("3-5-2", 2)]
