@@ -1,7 +1,7 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed by templates.
 
-Lines with a licence cue, and whole paragraphs for notices wrapped over lines, are cut
-into windows of words.  Logistic regression on hashed word n-grams gives each window a
+Lines, and whole paragraphs for notices wrapped over lines, are cut into windows of words;
+those without any word that a notice or licence name needs are left out.  Logistic regression on hashed word n-grams gives each window a
 probability for every licence family, whatever the others get, so a dual licence has two.
 Families above a probability that held-out ordinary sentences stay below are compared
 with the family's notices: the window has to hold most words of one, or a name of the
@@ -12,6 +12,7 @@ Everything runs as DataFrame operations inside the JVM.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -100,8 +101,10 @@ FRAMES = ("{0}", "{0} License", "License: {0}", "SPDX-License-Identifier: {0}",
 GRANTS = r"licen[cs]e|licen[cs]ed|identifier|under"
 #: Marks that open a comment line.
 COMMENT = r"(?m)^[ \t]*(?:#+|//+!?|/\*+|\*+/?|--+|;+|%+|<!--+|(?i:rem|dnl)\b)[ \t]*"
-#: Every notice holds one of these, so other windows need no score.
-CUE = r"(?i)licen[cs]e|permission|redistribution|\bcc[ -]?(by|0)\b|waived all copyright"
+#: Text that speaks of licences; elsewhere only the name right after "under (the terms of the)" counts.
+SPEAKS = r"licen[cs]e|permission|redistribution|\bcc ?(by|0)\b|waived all copyright"
+#: Frequent words, the last to be looked for.
+FREQUENT = set("available by file general later project public software source under version without".split())
 WINDOW, STRIDE = 64, 40
 #: Least share of a notice's words that confirms its family.
 SHARE = 0.75
@@ -112,6 +115,23 @@ def _split(text: str) -> list[str]:
     return "".join(c if c.isalnum() else " " for c in text.lower()).split()
 
 
+def _cue() -> str:
+    """A pattern without which no window can be confirmed, so that text without it needs no score.
+
+    A confirmed window holds a whole name, and so the name's most telling word, or so many words of a
+    notice that at least one of its most telling ones is among them.
+    """
+    telling = lambda words: sorted(set(words), key=lambda w: (w in FREQUENT, -len(w), w))
+    cues = {telling(_split(n))[0] for names in NAMES.values() for n in names}
+    for notice in (n for notices in NOTICES.values() for n in notices):
+        own = telling(_split(notice))
+        cues |= set(own[: len(own) - math.ceil(SHARE * len(own)) + 1])
+    return rf"(?iu)(?<![\p{{L}}\p{{N}}])({'|'.join(sorted(cues))})(?![\p{{L}}\p{{N}}])"
+
+
+CUE = _cue()
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
@@ -173,8 +193,10 @@ def _confirmed(words: Column, family: str) -> Column:
     """Whether ``words`` hold most words of one of the family's notices, or its name where a licence is granted."""
     names = "|".join(sorted({" ".join(_split(n)) for n in NAMES[family]}))
     granted = rf"\b({GRANTS})( \w+){{0,4}}? ({names})\b|\b({names})( \w+){{0,4}}? ({GRANTS})\b"
+    governed = rf"\bunder( (the|terms|conditions|of))* ({names})\b"
+    text = F.concat_ws(" ", words)
     # Names of Creative Commons licences stand for nothing else.
-    out = F.concat_ws(" ", words).rlike(rf"\b({names})\b" if family.startswith("CC") else granted)
+    out = text.rlike(rf"\b({names})\b") if family.startswith("CC") else text.rlike(granted) & (text.rlike(SPEAKS) | text.rlike(governed))
     for notice in NOTICES[family]:
         own = sorted(set(_split(notice)))
         out = out | (F.size(F.array_intersect(words, F.array(*map(F.lit, own)))) >= SHARE * len(own))
@@ -201,7 +223,9 @@ def scan(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col:
     lines = lines.where(F.col("text").rlike(CUE)).select("id", "part", "line", _words(F.col("text")).alias("all"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("all") - (WINDOW - STRIDE), F.lit(1)), F.lit(STRIDE))
     windows = lines.select("id", "part", "line", F.explode(F.transform(starts, lambda i: F.slice("all", i, WINDOW))).alias("words"))
-    scored = model.chances(windows.where(F.concat_ws(" ", "words").rlike(CUE))).where(F.col("chance") >= model.cutoff)
+    # The templates cost less than the classifier, so they choose what it reads.
+    likely = reduce(lambda any_of, f: any_of | _confirmed(F.col("words"), f), NOTICES, F.lit(False))
+    scored = model.chances(windows.where(F.concat_ws(" ", "words").rlike(CUE)).where(likely)).where(F.col("chance") >= model.cutoff)
     confirmed = reduce(lambda rest, f: F.when(F.col("family") == f, _confirmed(F.col("words"), f)).otherwise(rest), NOTICES, F.lit(False))
     found = scored.where(confirmed).groupBy("id", "part", "family").agg(F.collect_set(F.when(F.col("line") >= 0, F.col("line"))).alias("lines"))
     found = found.groupBy(F.col("id").alias("of")).agg(
