@@ -36,6 +36,22 @@ def densify(
     ``event_keys`` tuples (nulls are values).  Without ``repeats``, equal rows come once.
     The result is partitioned by ``by``, some of the event keys (default: all).
     """
+    events = events_with_items(usage, event_keys, item, value, domain, fill, repeats, by, partitions)
+    return events.select(*event_keys, F.inline("_items"))
+
+
+def events_with_items(
+    usage: DataFrame,
+    event_keys: list[str],
+    item: str,
+    value: str,
+    domain: DataFrame,
+    fill=0,
+    repeats: bool = True,
+    by: list[str] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """One row per event that holds the rows of :func:`densify` in the array ``_items``."""
     spread = ([partitions] if partitions else []) + (by or event_keys)
     collect = F.collect_list if repeats else F.collect_set
     events = usage.repartition(*spread).groupBy(*event_keys).agg(collect(F.struct(item, value)).alias("_used"))
@@ -43,4 +59,4 @@ def densify(
     used = F.filter("_used", lambda u: F.array_contains("_items", u[item]))
     unused = F.array_except("_items", F.transform("_used", lambda u: u[item]))
     filled = F.transform(unused, lambda i: F.struct(i.alias(item), F.lit(fill).cast(usage.schema[value].dataType).alias(value)))
-    return events.crossJoin(items).select(*event_keys, F.inline(F.concat(used, filled)))
+    return events.crossJoin(items).select(*event_keys, F.concat(used, filled).alias("_items"))

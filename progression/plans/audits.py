@@ -179,11 +179,8 @@ def snapshot_key_audit(levels: DataFrame) -> DataFrame:
 
 
 def tied_snapshot_matches(levels: DataFrame, usage: DataFrame) -> DataFrame:
-    m = next_snapshots(levels, usage)
-    per = m.groupBy(TEAM, MATCH, MATCH_DATE, FORMATION).agg(
-        F.min(SNAP_DATE).alias(SNAP_DATE), F.count_distinct(LEVEL).cast("int").alias("levels_attached")
-    )
-    return per.where(F.col("levels_attached") > 1)
+    m = next_snapshots(levels, usage, once=True)
+    return m.where(F.col("levels_attached") > 1).select(TEAM, MATCH, MATCH_DATE, FORMATION, SNAP_DATE, "levels_attached")
 
 
 def observation_series_stats(obs: DataFrame) -> DataFrame:

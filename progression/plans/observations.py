@@ -12,7 +12,7 @@ Pipeline (one shuffle of each table for the whole alignment):
 4. ``previous_level``: the level of the preceding observation of the series.
 
 Both tables are shuffled once, by team; matches are widened after that, and steps 3
-and 4 run as windows over one sort order.
+and 4 are one pass over each team's snapshots and matches.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from progression.functions.dates import ymd_sql as _ymd
 from progression.operators.asof import asof_forward
-from progression.operators.densify import densify, item_domain
-from progression.operators.pack import partitions_for, shuffle_packed
+from progression.operators.densify import densify, events_with_items, item_domain
+from progression.operators.pack import partitions_for
 from progression.sources.tables import typed_levels, typed_usage
 
 TEAM = "team_id_hash"
@@ -95,11 +95,26 @@ def snapshots(levels: DataFrame) -> DataFrame:
     return typed_levels(levels).where(F.col(SNAP_DATE).isNotNull() & F.col(LEVEL).isNotNull())
 
 
-def next_snapshots(levels: DataFrame, usage: DataFrame) -> DataFrame:
-    """Each played usage row (repeats kept) with the snapshot(s) on the nearest later date."""
-    left = typed_usage(usage)
-    out = asof_forward(left, snapshots(levels), SERIES, MATCH_DATE, SNAP_DATE, [LEVEL])
-    return out.withColumn("datediff", F.datediff(SNAP_DATE, MATCH_DATE))
+def next_snapshots(levels: DataFrame, usage: DataFrame, once: bool = False) -> DataFrame:
+    """Each played usage row (repeats kept) with the snapshot(s) on the nearest later date.
+
+    With ``once``, every match and formation comes once, with the lowest level of that date
+    and the number of distinct ones in ``levels_attached``.
+    """
+    played = typed_usage(usage).where(F.col(MATCH_DATE).isNotNull())
+    parts = partitions_for(levels)
+    period = F.struct(FORMATION, DURATION)
+    if once:
+        played = played.repartition(parts, TEAM).select(*MATCH_KEYS, FORMATION, F.lit(0).alias(DURATION)).distinct()
+        events = played.select(*MATCH_KEYS, F.array(period).alias("_items"))
+        return _aligned(events, snapshots(levels), parts).where("_place = 0").withColumnRenamed("_values", "levels_attached")
+    events = played.select(*MATCH_KEYS, F.array(period).alias("_items")).repartition(parts, TEAM)
+    out = _aligned(events, snapshots(levels), parts).withColumn("_", F.explode(F.array_repeat(F.lit(0), F.col("_repeats").cast("int"))))
+    return out.select(*MATCH_KEYS, FORMATION, DURATION, SNAP_DATE, LEVEL, F.datediff(SNAP_DATE, MATCH_DATE).alias("datediff"))
+
+
+def _aligned(events: DataFrame, snaps: DataFrame, partitions: int) -> DataFrame:
+    return asof_forward(events, snaps, TEAM, MATCH, MATCH_DATE, FORMATION, DURATION, SNAP_DATE, LEVEL, partitions)
 
 
 def observations(levels: DataFrame, usage: DataFrame, domain: DataFrame | None = None) -> DataFrame:
@@ -120,51 +135,18 @@ def observations_typed(snaps: DataFrame, played: DataFrame, domain: DataFrame) -
     """Observations from typed snapshots (team, formation_date, formation, level)
     and typed played usage (team, match, match_date, formation, duration > 0).
 
-    Both tables are shuffled once, by team and before any match is widened: usage as
-    it is, snapshots packed, so a placeholder team with very many of them shrinks before
-    the exchange.  Everything after that stays within those partitions.  Each match gets its formations, and one
-    window in descending order hands every row the nearest later snapshot (a running
-    ``last``).  A second window over the same order, which needs no new sort, reads the
-    previous observation's level with ``lead``.  Snapshot ties then explode in level
-    order, each tie's previous level being the tie before it.
+    Both tables are shuffled once, by team and before any match is widened.  Matches reach
+    the as-of join as one row each, with their periods and the unused formations in an array.
     """
     usable = snaps.where(F.col(SNAP_DATE).isNotNull() & F.col(LEVEL).isNotNull())
     parts = partitions_for(snaps)
-    by_team = shuffle_packed(usable.select(*SERIES, SNAP_DATE, LEVEL), TEAM, parts)
-    ties = by_team.groupBy(*SERIES, SNAP_DATE).agg(F.array_sort(F.collect_set(LEVEL)).alias("_ties"))
-    left = widened_matches(played.where(F.col(MATCH_DATE).isNotNull()), domain, parts).withColumns({"_t": F.col(MATCH_DATE), "_k": F.lit(1)})
-    right = ties.withColumns({"_t": F.col(SNAP_DATE), "_k": F.lit(0)})
-    u = left.unionByName(right, allowMissingColumns=True)
-
-    # Newest first; at equal dates usage rows come before snapshots (a snapshot
-    # on the match day is taken before the match).  The reverse of the series order.
-    w = Window.partitionBy(*SERIES).orderBy(
-        F.col("_t").desc(), F.col("_k").desc(), F.col(MATCH).desc_nulls_last(), F.col(DURATION).desc()
-    )
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    nearest = F.last(
-        F.when(F.col("_k") == 0, F.struct(F.col(SNAP_DATE).alias("t"), F.col("_ties").alias("ties"))),
-        ignorenulls=True,
-    ).over(running)
-    matched = u.withColumn("_m", nearest).where((F.col("_k") == 1) & F.col("_m").isNotNull())
-    with_prev = matched.withColumn("_prev", F.lead(F.element_at("_m.ties", -1)).over(w))
-    exploded = with_prev.select(
-        TEAM, MATCH, MATCH_DATE, FORMATION, DURATION,
-        F.col("_m.t").alias(SNAP_DATE), F.col("_m.ties").alias("_ties"), "_prev",
-        F.posexplode("_m.ties").alias("_pos", LEVEL),
+    matches = events_with_items(
+        played.where(F.col(MATCH_DATE).isNotNull()), MATCH_KEYS, FORMATION, DURATION, domain, repeats=False, by=[TEAM], partitions=parts
     )
-    return exploded.select(
-        TEAM,
-        MATCH,
-        MATCH_DATE,
-        FORMATION,
-        DURATION,
-        SNAP_DATE,
-        LEVEL,
+    return _aligned(matches, usable, parts).select(
+        *MATCH_KEYS, FORMATION, DURATION, SNAP_DATE, LEVEL,
         F.datediff(SNAP_DATE, MATCH_DATE).alias("datediff"),
-        F.when(F.col("_pos") == 0, F.col("_prev"))
-        .otherwise(F.element_at("_ties", F.col("_pos")))
-        .alias("previous_level"),
+        F.col("_previous").alias("previous_level"),
     )
 
 

@@ -3,8 +3,9 @@ import re
 from progression.operators.pack import shuffle_packed
 from progression.plans import cohort, jobs
 from progression.plans.audits import level_decay_by_gap, observation_series_stats, series_dates, tied_snapshot_matches
-from progression.plans.observations import densified_usage, next_snapshots
+from progression.plans.observations import densified_usage, next_snapshots, observations
 from progression.sources.tables import read_levels, read_usage
+from tests.compare import diff
 
 
 def shuffled_by(df, column: str) -> int:
@@ -44,3 +45,25 @@ def test_repeated_snapshots_are_no_tie(spark):
     levels = spark.createDataFrame(snaps, "team_id_hash string, date string, formation string, level int")
     usage = spark.createDataFrame(played, "team_id_hash string, match_id_hash string, match_date string, formation string, duration int")
     assert [(r.formation, r.levels_attached) for r in tied_snapshot_matches(levels, usage).collect()] == [("3-5-2", 2)]
+
+
+def test_a_frequent_key_leaves_a_task_as_its_distinct_rows(spark):
+    rows = spark.range(0, 900_000, numPartitions=1).selectExpr("'same' k", "cast(id % 5000 as int) v")
+    packed = shuffle_packed(rows, "k", 2)
+    assert (packed.count(), packed.groupBy().sum("_n").first()[0]) == (5000, 900_000)
+
+
+def test_teams_may_span_batches(spark):
+    days = [f"2022-01-{i:02}" for i in range(1, 29)]
+    snaps = [(team, day, f, (i * len(f) + k) % 7) for team in "tu" for i, day in enumerate(days[::3]) for f in ("a", "bcd") for k in range(1 + i % 2)]
+    played = [(team, day, day, "bcd", 45) for team in "tuv" for day in days]
+    levels = spark.createDataFrame(snaps, "team_id_hash string, date string, formation string, level int")
+    usage = spark.createDataFrame(played, "team_id_hash string, match_id_hash string, match_date string, formation string, duration int")
+    whole = observations(levels, usage).toPandas()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        parts = observations(levels, usage).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(whole) > 100 and whole.previous_level.isna().sum() == 4
+    assert diff(parts, whole, list(whole.columns)) == ""
