@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from progression.functions.dates import is_canonical_ymd, parse_ymd
 from progression.functions.dates import ymd_sql as _ymd
+from progression.operators.pack import partitions_for, shuffle_packed
 from progression.plans.observations import (
     NEXT_SNAPSHOTS_SQL,
     OBSERVATIONS_SQL,
@@ -165,9 +166,12 @@ def team_subscription_spans(levels: DataFrame) -> DataFrame:
 
 
 def snapshot_key_audit(levels: DataFrame) -> DataFrame:
+    """Snapshot keys with several rows; the only shuffle moves each team's distinct rows, packed."""
     t = typed_levels(levels).where(F.col(SNAP_DATE).isNotNull())
-    per = t.groupBy(TEAM, SNAP_DATE, FORMATION).agg(
-        F.count(F.lit(1)).alias("rows"),
+    # Half the usual rows a task: counting distinct levels holds a task's keys several times.
+    packed = shuffle_packed(t, TEAM, 2 * partitions_for(levels))
+    per = packed.groupBy(TEAM, SNAP_DATE, FORMATION).agg(
+        F.sum("_n").alias("rows"),
         F.count_distinct(LEVEL).cast("int").alias("distinct_levels"),
         F.min(LEVEL).alias("min_level"),
         F.max(LEVEL).alias("max_level"),

@@ -2,7 +2,13 @@ import re
 
 from progression.operators.pack import shuffle_packed
 from progression.plans import cohort, jobs
-from progression.plans.audits import level_decay_by_gap, observation_series_stats, series_dates, tied_snapshot_matches
+from progression.plans.audits import (
+    level_decay_by_gap,
+    observation_series_stats,
+    series_dates,
+    snapshot_key_audit,
+    tied_snapshot_matches,
+)
 from progression.plans.observations import densified_usage, next_snapshots, observations
 from progression.sources.tables import read_levels, read_usage
 from tests.compare import diff
@@ -67,3 +73,12 @@ def test_teams_may_span_batches(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len(whole) > 100 and whole.previous_level.isna().sum() == 4
     assert diff(parts, whole, list(whole.columns)) == ""
+
+
+def test_repeated_keys_are_counted_after_one_shuffle(spark):
+    rows = [("t", "2022-01-05", "4-4-2", level) for level in (3, 3, 5)] + [(None, "2022-1-5", None, None)] * 2 + [("t", "2022-01-06", "4-4-2", 3)]
+    audit = snapshot_key_audit(spark.createDataFrame(rows, "team_id_hash string, date string, formation string, level int"))
+    assert shuffled_by(audit, "team_id_hash") == 1
+    assert {(r.team_id_hash, r.rows, r.distinct_levels, r.conflicting, r.max_level) for r in audit.collect()} == {
+        ("t", 3, 2, True, 5), (None, 2, 0, False, None)
+    }
