@@ -3,7 +3,7 @@
 Snapshot rows are read as a stream.  Each batch is reduced to its latest snapshot
 date per (team, formation), with the lowest and highest level and the number of
 rows on that date, and written to a log; the table merges the log the same way.
-Rows are aggregated before they are shuffled, so a key with very many rows is no
+Rows are shuffled once, packed by team, so a key with very many rows is no
 burden, and late rows count as soon as they arrive.  A batch that is repeated
 after a stop replaces its own part of the log, so no row counts twice.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from progression.functions.dates import parse_ymd, ymd_sql
+from progression.operators.pack import partitions_for, shuffle_packed
 from progression.sources.tables import LEVELS, read_stream
 
 KEYS = ["team_id_hash", "formation"]
@@ -42,12 +43,19 @@ def single_snapshots(levels: DataFrame) -> DataFrame:
     ).where("latest_date is not null and min_level is not null")
 
 
+def packed_snapshots(snapshots: DataFrame) -> DataFrame:
+    """``single_snapshots`` partitioned by team, equal ones mostly in one row; they merge without another shuffle."""
+    rows = snapshots.select(*KEYS, "latest_date", "min_level")
+    packed = shuffle_packed(rows, KEYS[0], partitions_for(snapshots), count="rows_on_latest")
+    return packed.withColumn("max_level", F.col("min_level"))
+
+
 def run_latest_level_stream(spark: SparkSession, data_dir: str, run_dir: str, max_files: int | None = None) -> DataFrame:
     """Run the stream over what is available now; return the latest-level table."""
     log = f"{run_dir}/latest_level_log"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest_levels(batch).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        latest_levels(packed_snapshots(batch)).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
     q = (
         single_snapshots(read_stream(spark, data_dir, LEVELS, max_files))

@@ -11,6 +11,7 @@ from progression.plans.audits import (
 )
 from progression.plans.observations import densified_usage, next_snapshots, observations
 from progression.sources.tables import read_levels, read_usage
+from progression.streaming.latest_level import latest_levels, packed_snapshots, single_snapshots
 from tests.compare import diff
 
 
@@ -82,3 +83,11 @@ def test_repeated_keys_are_counted_after_one_shuffle(spark):
     assert {(r.team_id_hash, r.rows, r.distinct_levels, r.conflicting, r.max_level) for r in audit.collect()} == {
         ("t", 3, 2, True, 5), (None, 2, 0, False, None)
     }
+
+
+def test_latest_levels_of_a_batch_follow_from_one_shuffle(spark):
+    rows = [("t", "2022-01-05", "4-4-2", 9)] + [("t", "2022-01-06", "4-4-2", level) for level in (3, 3, 5)]
+    levels = spark.createDataFrame(rows, "team_id_hash string, date string, formation string, level int")
+    latest = latest_levels(packed_snapshots(single_snapshots(levels)))
+    assert shuffled_by(latest, "team_id_hash") == 1
+    assert [(str(r.latest_date), r.min_level, r.max_level, r.rows_on_latest) for r in latest.collect()] == [("2022-01-06", 3, 5, 3)]
