@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from progression.session import ship_package
 
-#: Rows that one task of a partitioned table sorts in memory.
-TASK_ROWS = 2_000_000
+#: Rows that one task of a partitioned table gets.  It sorts and groups them widened to matches, whose
+#: rows are several times as large; with 2 million, a core with 250 MB spilled all of them twice.
+TASK_ROWS = 500_000
 #: Rows that are packed together, and the rows from which a key waits for more.
 PACK_ROWS, FREQUENT = 400_000, 4_000
 

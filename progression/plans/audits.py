@@ -168,8 +168,7 @@ def team_subscription_spans(levels: DataFrame) -> DataFrame:
 def snapshot_key_audit(levels: DataFrame) -> DataFrame:
     """Snapshot keys with several rows; the only shuffle moves each team's distinct rows, packed."""
     t = typed_levels(levels).where(F.col(SNAP_DATE).isNotNull())
-    # Half the usual rows a task: counting distinct levels holds a task's keys several times.
-    packed = shuffle_packed(t, TEAM, 2 * partitions_for(levels))
+    packed = shuffle_packed(t, TEAM, partitions_for(levels))
     per = packed.groupBy(TEAM, SNAP_DATE, FORMATION).agg(
         F.sum("_n").alias("rows"),
         F.count_distinct(LEVEL).cast("int").alias("distinct_levels"),

@@ -1,6 +1,6 @@
 import re
 
-from progression.operators.pack import shuffle_packed
+from progression.operators.pack import partitions_for, shuffle_packed
 from progression.plans import cohort, jobs
 from progression.plans.audits import (
     level_decay_by_gap,
@@ -91,3 +91,7 @@ def test_latest_levels_of_a_batch_follow_from_one_shuffle(spark):
     latest = latest_levels(packed_snapshots(single_snapshots(levels)))
     assert shuffled_by(latest, "team_id_hash") == 1
     assert [(str(r.latest_date), r.min_level, r.max_level, r.rows_on_latest) for r in latest.collect()] == [("2022-01-06", 3, 5, 3)]
+
+
+def test_tasks_of_large_tables_stay_small(spark):
+    assert partitions_for(spark.range(30_000_000)) >= 60
