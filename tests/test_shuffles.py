@@ -1,6 +1,9 @@
 import re
 
+from pyspark.sql import functions as F
+
 from progression.operators.pack import partitions_for, shuffle_packed
+from progression.operators.scan import bounded_running_sum
 from progression.plans import cohort, jobs
 from progression.plans.audits import (
     level_decay_by_gap,
@@ -95,3 +98,11 @@ def test_latest_levels_of_a_batch_follow_from_one_shuffle(spark):
 
 def test_tasks_of_large_tables_stay_small(spark):
     assert partitions_for(spark.range(30_000_000)) >= 60
+
+
+def test_rows_that_lie_by_team_are_summed_without_a_shuffle(spark):
+    rows = [(team, item, i, 1) for team in ("a", None) for item in ("x", "y") for i in range(5)]
+    df = spark.createDataFrame(rows, "team string, item string, i int, gain int").repartition(3, "team")
+    out = bounded_running_sum(df, ["team", "item"], [F.col("i").asc()], F.col("gain"), 1, 4)
+    assert shuffled_by(out, "item") == 0
+    assert sorted(r.state for r in out.collect()) == sorted([2, 3, 4, 4, 4] * 4)
