@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from progression.functions.dates import parse_ymd
 from progression.functions.dates import ymd_sql as _ymd
 from progression.operators.asof import asof_forward
 from progression.operators.densify import densify, events_with_items, item_domain
@@ -117,10 +118,12 @@ def _aligned(events: DataFrame, snaps: DataFrame, partitions: int) -> DataFrame:
     return asof_forward(events, snaps, TEAM, MATCH, MATCH_DATE, FORMATION, DURATION, SNAP_DATE, LEVEL, partitions)
 
 
-def observations(levels: DataFrame, usage: DataFrame, domain: DataFrame | None = None) -> DataFrame:
-    """The observations table (columns :data:`OBS_COLUMNS`) from the raw tables."""
+def observations(
+    levels: DataFrame, usage: DataFrame, domain: DataFrame | None = None, partitions: int | None = None
+) -> DataFrame:
+    """The observations table (columns :data:`OBS_COLUMNS`) from the raw tables, partitioned by team."""
     dom = formation_domain(levels) if domain is None else domain
-    return observations_typed(typed_levels(levels), typed_usage(usage), dom)
+    return observations_typed(typed_levels(levels), typed_usage(usage), dom, partitions)
 
 
 def widened_matches(played: DataFrame, domain: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -131,7 +134,9 @@ def widened_matches(played: DataFrame, domain: DataFrame, partitions: int | None
     return densify(played, MATCH_KEYS, FORMATION, DURATION, domain, repeats=False, by=[TEAM], partitions=partitions)
 
 
-def observations_typed(snaps: DataFrame, played: DataFrame, domain: DataFrame) -> DataFrame:
+def observations_typed(
+    snaps: DataFrame, played: DataFrame, domain: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """Observations from typed snapshots (team, formation_date, formation, level)
     and typed played usage (team, match, match_date, formation, duration > 0).
 
@@ -139,7 +144,7 @@ def observations_typed(snaps: DataFrame, played: DataFrame, domain: DataFrame) -
     the as-of join as one row each, with their periods and the unused formations in an array.
     """
     usable = snaps.where(F.col(SNAP_DATE).isNotNull() & F.col(LEVEL).isNotNull())
-    parts = partitions_for(snaps)
+    parts = partitions or partitions_for(snaps)
     matches = events_with_items(
         played.where(F.col(MATCH_DATE).isNotNull()), MATCH_KEYS, FORMATION, DURATION, domain, repeats=False, by=[TEAM], partitions=parts
     )
@@ -150,10 +155,18 @@ def observations_typed(snaps: DataFrame, played: DataFrame, domain: DataFrame) -
     )
 
 
+def ignored_snapshots(levels: DataFrame) -> DataFrame:
+    """Number of snapshot rows left out of the alignment because their date or level is null.
+
+    Rows are counted per date text first, so that each text is parsed once and not once a row.
+    """
+    texts = levels.groupBy("date").agg(F.count(F.lit(1)).alias("rows"), F.count(LEVEL).alias("with_level"))
+    ignored = F.when(parse_ymd("date").isNull(), F.col("rows")).otherwise(F.col("rows") - F.col("with_level"))
+    return texts.agg(F.coalesce(F.sum(ignored), F.lit(0)).alias("rows"))
+
+
 def ignored_snapshot_count(levels: DataFrame) -> int:
-    """Snapshot rows left out of the alignment because their date or level is null."""
-    t = typed_levels(levels)
-    return t.where(F.col(SNAP_DATE).isNull() | F.col(LEVEL).isNull()).count()
+    return ignored_snapshots(levels).first()[0]
 
 
 # SQL statements of the expected results, for DuckDB over the raw tables.

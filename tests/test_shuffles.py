@@ -1,9 +1,11 @@
 import re
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from progression.operators.pack import partitions_for, shuffle_packed
 from progression.operators.scan import bounded_running_sum
+from progression.operators.stage import StageStore
 from progression.plans import cohort, jobs
 from progression.plans.audits import (
     level_decay_by_gap,
@@ -12,7 +14,7 @@ from progression.plans.audits import (
     snapshot_key_audit,
     tied_snapshot_matches,
 )
-from progression.plans.observations import densified_usage, next_snapshots, observations
+from progression.plans.observations import densified_usage, ignored_snapshots, next_snapshots, observations
 from progression.sources.tables import read_levels, read_usage
 from progression.streaming.latest_level import latest_levels, packed_snapshots, single_snapshots
 from tests.compare import diff
@@ -106,3 +108,24 @@ def test_rows_that_lie_by_team_are_summed_without_a_shuffle(spark):
     out = bounded_running_sum(df, ["team", "item"], [F.col("i").asc()], F.col("gain"), 1, 4)
     assert shuffled_by(out, "item") == 0
     assert sorted(r.state for r in out.collect()) == sorted([2, 3, 4, 4, 4] * 4)
+
+
+def test_ignored_snapshots_are_counted_by_date_text(spark):
+    rows = [("2022-01-05", 3), ("2022-01-05", None), ("2022-1-5", 3), ("2022-02-30", 3), (None, 4), (None, None)]
+    levels = spark.createDataFrame(rows, "date string, level int")
+    assert shuffled_by(ignored_snapshots(levels), "date") == 1
+    assert ignored_snapshots(levels).first()[0] == 4
+    assert ignored_snapshots(levels.limit(0)).first()[0] == 0
+
+
+def test_buckets_are_written_without_a_sort(spark, scratch, monkeypatch):
+    name, seen, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.saveAsTable
+
+    def watch(self, *args, **options):
+        seen.append(int(spark.conf.get(name)))
+        return save(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", watch)
+    out = StageStore(spark, scratch).write("t", spark.range(100), buckets=(7, "id"))
+    assert seen[0] > 0 and int(spark.conf.get(name)) == 0
+    assert sorted(r.id for r in out.collect()) == list(range(100))
