@@ -4,7 +4,8 @@ New extractions arrive twice a week.  Rather than rebuilding observations from
 scratch, each batch of raw rows is merged.  Three Parquet tables lie in folders by
 team bucket, and a batch reads and writes only the buckets of its own teams:
 
-1. the batch's raw snapshot and usage rows are added to those of earlier batches;
+1. the batch's raw snapshot and usage rows are added to those of earlier batches (equal
+   snapshots as one row with their number);
 2. an observation of a team depends only on that team's usage and snapshots (and on
    the set of known formations), so the observations of the touched buckets are
    computed again from all raw rows of those buckets, previous_level included;
@@ -25,16 +26,18 @@ from pyspark.sql import types as T
 
 from progression.functions.dates import parse_ymd
 from progression.operators.densify import item_domain
-from progression.operators.stage import StageStore
+from progression.operators.pack import TASK_ROWS, shuffle_packed
+from progression.operators.stage import StageStore, unsorted_writes
 from progression.plans.observations import FORMATION, OBS_COLUMNS, TEAM, observations
 from progression.sources.tables import LEVELS_SCHEMA, USAGE_SCHEMA
 
-_BATCH, _BUCKET = "_batch", "_bucket"
+_BATCH, _BUCKET, _COPIES = "_batch", "_bucket", "_copies"
 _FOLDERS = {_BATCH: T.StringType(), _BUCKET: T.IntegerType()}
 _OBSERVATION_TYPES = {"match_date": T.DateType(), "formation_date": T.DateType()} | dict.fromkeys(
     ["duration", "level", "datediff", "previous_level"], T.IntegerType()
 )
 _OBSERVATIONS_SCHEMA = T.StructType([T.StructField(c, _OBSERVATION_TYPES.get(c, T.StringType())) for c in OBS_COLUMNS])
+_PACKED_SCHEMA = T.StructType([*LEVELS_SCHEMA, T.StructField(_COPIES, T.LongType())])
 _LABELS_SCHEMA = T.StructType([T.StructField(FORMATION, T.StringType())])
 
 
@@ -59,13 +62,17 @@ class ObservationsMerger:
 
     def _replace(self, table: str, df: DataFrame, *folders: str) -> None:
         """Put ``df`` in the place of those folders of ``table`` that it has rows for."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*folders).parquet(self.store.path(table))
+        with unsorted_writes(df.sparkSession):
+            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*folders).parquet(self.store.path(table))
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
-        """``df`` with its bucket; rebalancing gives few files per bucket and splits a large one."""
-        rows = df.withColumn(_BUCKET, F.pmod(F.xxhash64(TEAM), F.lit(self.buckets)).cast("int"))
-        return rows.hint("rebalance", F.col(_BUCKET))
+        """``df`` with its bucket.
+
+        Rows dealt by team over a multiple of ``buckets`` partitions, as Spark deals them, have one
+        bucket per partition: they are written where they lie.
+        """
+        return df.withColumn(_BUCKET, F.pmod(F.hash(TEAM), F.lit(self.buckets)))
 
     def current(self) -> DataFrame:
         """The observations after the last merged batch.
@@ -79,10 +86,13 @@ class ObservationsMerger:
         if self.is_merged(batch_id):
             return self.current()
         own = F.col(_BATCH) == batch_id
-        raw = {"raw_levels": (levels, LEVELS_SCHEMA), "raw_usage": (usage, USAGE_SCHEMA)}
-        for table, (rows, schema) in raw.items():
-            rows = self._bucketed(rows.select(*schema.names)).withColumn(_BATCH, F.lit(batch_id))
-            self._replace(table, rows, _BATCH, _BUCKET)
+        parts = self.buckets * -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
+        raw = {
+            "raw_levels": (shuffle_packed(levels.select(*LEVELS_SCHEMA.names), TEAM, parts, _COPIES), _PACKED_SCHEMA),
+            "raw_usage": (usage.select(*USAGE_SCHEMA.names).repartition(parts, TEAM), USAGE_SCHEMA),
+        }
+        for table, (rows, _) in raw.items():
+            self._replace(table, self._bucketed(rows).withColumn(_BATCH, F.lit(batch_id)), _BATCH, _BUCKET)
         all_levels, all_usage = (self._read(table, schema, _BATCH, _BUCKET) for table, (_, schema) in raw.items())
 
         brought = item_domain(all_levels.where(own), FORMATION).withColumn(_BATCH, F.lit(batch_id))
@@ -94,7 +104,9 @@ class ObservationsMerger:
             touched = sorted(r[0] for r in numbers.collect())  # at most one number per bucket
 
         mine = F.col(_BUCKET).isin(touched)
-        fresh = observations(all_levels.where(mine), all_usage.where(mine), labels.select(FORMATION).distinct())
+        per_bucket = -(-all_levels.where(mine).count() // (TASK_ROWS * max(len(touched), 1)))
+        domain = labels.select(FORMATION).distinct()
+        fresh = observations(all_levels.where(mine), all_usage.where(mine), domain, self.buckets * max(per_bucket, 1))
         self._replace("observations", self._bucketed(fresh), _BUCKET)
         self.store.write(f"merged_{batch_id}", self.spark.createDataFrame([(b,) for b in touched], "bucket int"))
         return self.current()

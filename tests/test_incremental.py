@@ -76,3 +76,17 @@ def test_new_label_reaches_every_team(spark, sf_small):
     merger.merge("a", levels.where(F.col("formation") != label), usage)
     got = merger.merge("b", levels.where(F.col("formation") == label), usage.limit(0))
     assert diff(got.toPandas(), observations(levels, usage).toPandas(), OBS_COLUMNS) == ""
+
+
+def test_merged_rows_are_written_where_they_lie(spark, sf_small, monkeypatch):
+    plans, replace = {}, ObservationsMerger._replace
+
+    def watch(self, name, df, *folders):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        replace(self, name, df, *folders)
+
+    monkeypatch.setattr(ObservationsMerger, "_replace", watch)
+    store = StageStore(spark, new_run_dir(spark, "test-lie"))
+    ObservationsMerger(store).merge("a", read_levels(spark, sf_small), read_usage(spark, sf_small))
+    assert not any("hashpartitioning(_bucket" in plan for plan in plans.values())
+    assert all(len([f for f in files if f.endswith(".parquet")]) == 1 for files in _files(store).values())
