@@ -13,8 +13,10 @@ Everything runs as DataFrame operations inside the JVM.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -189,17 +191,38 @@ def train(spark: SparkSession, variants: int = 15) -> LicenceModel:
     return LicenceModel(hashing, regression, max(0.5, held.agg(F.max(vector_to_array("probability")[1])).first()[0]))
 
 
-def _confirmed(words: Column, family: str) -> Column:
-    """Whether ``words`` hold most words of one of the family's notices, or its name where a licence is granted."""
-    names = "|".join(sorted({" ".join(_split(n)) for n in NAMES[family]}))
+def _window(words: Column) -> Column:
+    """What the templates read of a window: its words, their text, and those that stand in any notice."""
+    listed = sorted({w for notices in NOTICES.values() for n in notices for w in _split(n)})
+    return F.struct(
+        words.alias("words"), F.concat_ws(" ", words).alias("text"), F.array_intersect(words, F.array(*map(F.lit, listed))).alias("listed")
+    )
+
+
+def _names(families: Iterable[str]) -> str:
+    return "|".join(sorted({" ".join(_split(n)) for f in families for n in NAMES[f]}))
+
+
+def _confirmed(family: str) -> Column:
+    """Whether a window holds most words of one of the family's notices, or its name where a licence is granted."""
+    names = _names([family])
     granted = rf"\b({GRANTS})( \w+){{0,4}}? ({names})\b|\b({names})( \w+){{0,4}}? ({GRANTS})\b"
     governed = rf"\bunder( (the|terms|conditions|of))* ({names})\b"
-    text = F.concat_ws(" ", words)
+    text = F.col("text")
+    out = text.rlike(rf"\b({names})\b")
     # Names of Creative Commons licences stand for nothing else.
-    out = text.rlike(rf"\b({names})\b") if family.startswith("CC") else text.rlike(granted) & (text.rlike(SPEAKS) | text.rlike(governed))
+    if not family.startswith("CC"):
+        out = out & text.rlike(granted) & (text.rlike(SPEAKS) | text.rlike(governed))
+    return out | _mostly(family)
+
+
+def _mostly(family: str) -> Column:
+    """Whether a window holds most words of one of the family's notices."""
+    out = F.lit(False)
     for notice in NOTICES[family]:
         own = sorted(set(_split(notice)))
-        out = out | (F.size(F.array_intersect(words, F.array(*map(F.lit, own)))) >= SHARE * len(own))
+        enough = F.size("listed") >= SHARE * len(own)
+        out = out | (enough & (F.size(F.array_intersect("listed", F.array(*map(F.lit, own)))) >= SHARE * len(own)))
     return out
 
 
@@ -222,11 +245,13 @@ def scan(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col:
     lines = lines.union(parts.where(F.col("text").contains("\n")).select("id", "part", F.lit(-1), "text"))
     lines = lines.where(F.col("text").rlike(CUE)).select("id", "part", "line", _words(F.col("text")).alias("all"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("all") - (WINDOW - STRIDE), F.lit(1)), F.lit(STRIDE))
-    windows = lines.select("id", "part", "line", F.explode(F.transform(starts, lambda i: F.slice("all", i, WINDOW))).alias("words"))
+    cut = F.transform(F.transform(starts, lambda i: F.slice("all", i, WINDOW)), _window)
+    windows = lines.select("id", "part", "line", F.inline(cut))
     # The templates cost less than the classifier, so they choose what it reads.
-    likely = reduce(lambda any_of, f: any_of | _confirmed(F.col("words"), f), NOTICES, F.lit(False))
-    scored = model.chances(windows.where(F.concat_ws(" ", "words").rlike(CUE)).where(likely)).where(F.col("chance") >= model.cutoff)
-    confirmed = reduce(lambda rest, f: F.when(F.col("family") == f, _confirmed(F.col("words"), f)).otherwise(rest), NOTICES, F.lit(False))
+    named = F.col("text").rlike(rf"\b({_names(NAMES)})\b") & reduce(or_, map(_confirmed, NOTICES))
+    likely = named | reduce(or_, map(_mostly, NOTICES))
+    scored = model.chances(windows.where(F.col("text").rlike(CUE)).where(likely)).where(F.col("chance") >= model.cutoff)
+    confirmed = reduce(lambda rest, f: F.when(F.col("family") == f, _confirmed(f)).otherwise(rest), NOTICES, F.lit(False))
     found = scored.where(confirmed).groupBy("id", "part", "family").agg(F.collect_set(F.when(F.col("line") >= 0, F.col("line"))).alias("lines"))
     found = found.groupBy(F.col("id").alias("of")).agg(
         F.sort_array(F.collect_set("family")).alias("licences"), F.sum(F.greatest(F.size("lines"), F.lit(1))).alias("n_notices")

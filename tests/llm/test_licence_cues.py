@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from progression.llm import licences
 
@@ -17,3 +18,11 @@ def test_three_quarters_of_a_notice_always_hold_a_cue(spark, family):
         words = sorted(set(licences._split(notice)), key=len)
         least = " ".join(words[: -(-3 * len(words) // 4)])
         assert spark.createDataFrame([(least,)], "t string").where(f"t rlike r'{licences.CUE}'").count() == 1
+
+
+def test_templates_read_only_words_of_notices(spark):
+    # Made up for the test: a notice without two of its words, among words of no notice.
+    words = "zebra made available under terms of the eclipse public license quokka".split()
+    window = spark.createDataFrame([(words,)], "w array<string>").select(licences._window(F.col("w")).alias("x")).select("x.*")
+    assert "zebra" not in window.first().listed and "eclipse" in window.first().listed
+    assert [f for f in licences.NOTICES if window.where(licences._mostly(f)).count()] == ["EPL"]
